@@ -36,7 +36,7 @@ def convert(c: Column, spec: ColumnSpec) -> tuple[Column, Column]:
         ok = _blank(c) | parsed.isNotNull()
         return F.when(ok, parsed.cast("bigint")), ok
     if spec.kind == "date":
-        parsed = F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+        parsed = F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
         ok = _blank(c) | parsed.isNotNull()
         return F.when(ok, parsed), ok
     if spec.kind == "decimal":

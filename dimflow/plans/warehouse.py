@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from dimflow.operators.joins import join_dictionary, salted_join
 from dimflow.operators.keys import assign_keys, build_dictionary
-from dimflow.operators.lists import list_dictionary, substring_map, token_map
+from dimflow.operators.lists import bridge, list_dictionary, substring_map, token_map
 from dimflow.operators.quality import union_all
 from dimflow.sources import typed_load
 from dimflow.sources.raw import read_raw
@@ -124,6 +124,14 @@ class Warehouse:
             "language_ids", "country_ids",
         )
 
+    @cached_property
+    def film_languages_bridge(self) -> DataFrame:
+        return bridge(self.dim_movie, "id", "language_ids", self.dim_languages, "id_language", "language_name")
+
+    @cached_property
+    def film_countries_bridge(self) -> DataFrame:
+        return bridge(self.dim_movie, "id", "country_ids", self.dim_countries, "id_country", "country_name")
+
     # -- fact --------------------------------------------------------------
     @cached_property
     def fact_rows(self) -> DataFrame:

@@ -43,7 +43,11 @@ def staged(raw: DataFrame, spec: TableSpec) -> DataFrame:
 
 def rejects(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Quarantine rows: table, key after null tokens, first failing column, its text."""
-    rows = checked(raw, spec)
+    return rejects_from_checked(checked(raw, spec), spec)
+
+
+def rejects_from_checked(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Quarantine rows from the output of ``checked``."""
     first = spec.columns[0].name
     bad_value = reduce(
         lambda acc, c: acc.when(F.col(REASON) == F.lit(c), F.col(f"_raw_{c}")),
