@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from dimflow.spec import Column as ColumnSpec
 
-INT_PATTERN = r"^-?[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INT_PATTERN = r"^-?[0-9]+\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def decimal_pattern(precision: int, scale: int) -> str:
     whole = precision - scale
-    return rf"^-?[0-9]{{1,{whole}}}(\.[0-9]{{1,{scale}}})?$"
+    return rf"^-?[0-9]{{1,{whole}}}(\.[0-9]{{1,{scale}}})?\z"
 
 
 def _blank(c: Column) -> Column:
@@ -32,9 +32,9 @@ def convert(c: Column, spec: ColumnSpec) -> tuple[Column, Column]:
         ok = c.isNull() | (F.char_length(c) <= F.lit(spec.length))
         return c, ok
     if spec.kind == "int":
-        parsed = F.when(c.rlike(INT_PATTERN), c.try_cast("int"))
+        parsed = F.when(c.rlike(INT_PATTERN), c.try_cast("bigint"))
         ok = _blank(c) | parsed.isNotNull()
-        return F.when(ok, parsed.cast("bigint")), ok
+        return F.when(ok, parsed), ok
     if spec.kind == "date":
         parsed = F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
         ok = _blank(c) | parsed.isNotNull()
