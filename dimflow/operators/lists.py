@@ -56,11 +56,14 @@ def substring_map(rows: DataFrame, id_col: str, text_col: str, dim: DataFrame, k
         pairs = join_dictionary(subs, named, name, name, how="inner").select("_piece", key)
         hits = salted_join(pieces, pairs, ["_piece"], "inner", hot=hot_keys(pieces, ["_piece"]))
         matched = hits.select(id_col, text_col, "_n", key).distinct()
-    empty = members.where(F.col(name) == F.lit(""))
-    if matched is None or not empty.isEmpty():
-        whole = join_dictionary(texts.withColumn("_empty", F.lit("")), empty, "_empty", name, how="inner")
-        whole = whole.select(id_col, text_col, "_n", key)
+    # The empty member (at most one: names are distinct) occurs in every text;
+    # its key is one value, added as a literal rather than joined.
+    empty = members.where(F.col(name) == F.lit("")).select(key).limit(1).collect()
+    if empty:
+        whole = texts.select(id_col, text_col, "_n", F.lit(empty[0][0]).cast("bigint").alias(key))
         matched = whole if matched is None else matched.unionByName(whole)
+    if matched is None:
+        return rows.sparkSession.createDataFrame([], f"{id_col} string, {out_col} array<bigint>")
     return matched.groupBy(id_col).agg(
         F.sort_array(F.flatten(F.collect_list(F.array_repeat(F.col(key), F.col("_n").cast("int"))))).alias(out_col)
     )
