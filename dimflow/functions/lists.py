@@ -25,25 +25,22 @@ def split_tokens(text: Column, sep: str = ",") -> Column:
     return F.array_distinct(F.filter(split_members(text, sep), lambda m: m != F.lit("")))
 
 
-def substrings_up_to(piece: Column, max_len: Column | int) -> Column:
-    """Every distinct substring of ``piece`` of 1 to ``max_len`` characters.
-
-    Used to turn "member name occurs inside the text" into an equi-join:
-    a name of length L occurs in a piece exactly when it equals one of the
-    piece's substrings of length L.  Lengths count characters, as SUBSTRING
-    and INSTR do.
+def substrings_of_lengths(piece: Column, lengths: list[int]) -> Column:
+    """Every distinct substring of ``piece`` whose length (in characters) is in ``lengths``.
+
+    Used to turn "member name occurs inside the text" into an equi-join: a
+    name of length L occurs in a piece exactly when it equals one of the
+    piece's substrings of length L, so only the lengths that member names
+    actually have are generated.  Lengths count characters, as SUBSTRING and
+    INSTR do.
     """
-    max_len = F.lit(max_len) if isinstance(max_len, int) else max_len
     n = F.char_length(piece)
-    starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    per_start = F.transform(
-        starts,
-        lambda i: F.transform(
-            F.sequence(F.lit(1), F.greatest(F.least(max_len, n - i + 1), F.lit(1))),
-            lambda length: F.substring(piece, i, length),
-        ),
+    fitting = F.filter(F.array(*[F.lit(int(v)) for v in lengths]), lambda length: length <= n)
+    per_length = F.transform(
+        fitting,
+        lambda length: F.transform(F.sequence(F.lit(1), n - length + 1), lambda i: F.substring(piece, i, length)),
     )
-    return F.array_distinct(F.filter(F.flatten(per_start), lambda s: s != F.lit("")))
+    return F.array_distinct(F.flatten(per_length))
 
 
 def _literal_regex(sep: str) -> str:

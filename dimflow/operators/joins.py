@@ -5,8 +5,9 @@ holds at most ``broadcast_rows`` rows; past that it falls back to a shuffle
 join whose hot keys are salted.  ``salted_join`` spreads every key that holds
 more than ``rows_per_bucket`` rows of the big side over several buckets and
 copies the small side's rows of that key to each bucket, so no task receives
-a whole hot key.  Hot keys are found with one aggregation; at most
-``max_hot_keys`` of them are brought to the driver, a bounded list.
+a whole hot key.  Hot keys are found by aggregating a sample of the big side
+(salting only balances work, so a sampled estimate cannot change a result);
+at most ``max_hot_keys`` of them are brought to the driver, a bounded list.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS_CONF = "dimflow.join.broadcastRows"
 ROWS_PER_BUCKET_CONF = "dimflow.skew.rowsPerBucket"
 MAX_HOT_KEYS_CONF = "dimflow.skew.maxHotKeys"
+SAMPLE_FRACTION_CONF = "dimflow.skew.sampleFraction"
+DEFAULT_SAMPLE_FRACTION = 0.02
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_ROWS_PER_BUCKET = 200_000
 DEFAULT_MAX_HOT_KEYS = 10_000
@@ -28,8 +31,15 @@ def _conf_int(df: DataFrame, key: str, default: int) -> int:
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` holds at most ``rows`` rows (reads no more than rows + 1)."""
-    return df.limit(rows + 1).count() <= rows
+    """True when ``df`` holds at most ``rows`` rows (reads no more than rows + 1).
+
+    The answer is remembered on the DataFrame, so a dictionary joined several
+    times is measured once.
+    """
+    memo = df.__dict__.setdefault("_dimflow_at_most", {})
+    if rows not in memo:
+        memo[rows] = df.limit(rows + 1).count() <= rows
+    return memo[rows]
 
 
 def hot_keys(big: DataFrame, keys: list[str], rows_per_bucket: int | None = None) -> DataFrame | None:
@@ -41,10 +51,12 @@ def hot_keys(big: DataFrame, keys: list[str], rows_per_bucket: int | None = None
     spark = big.sparkSession
     per = rows_per_bucket or _conf_int(big, ROWS_PER_BUCKET_CONF, DEFAULT_ROWS_PER_BUCKET)
     limit = _conf_int(big, MAX_HOT_KEYS_CONF, DEFAULT_MAX_HOT_KEYS)
+    fraction = float(spark.conf.get(SAMPLE_FRACTION_CONF, str(DEFAULT_SAMPLE_FRACTION)))
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
-    counts = big.where(present).groupBy(*keys).count()
+    sampled = big.where(present).sample(fraction=fraction, seed=17)
+    counts = sampled.groupBy(*keys).agg((F.count(F.lit(1)) / F.lit(fraction)).cast("long").alias("count"))
     rows = counts.where(F.col("count") > per).orderBy(F.desc("count")).limit(limit).collect()
     if not rows:
         return None
@@ -91,3 +103,15 @@ def join_dictionary(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str,
     if has_at_most(dim, limit):
         return df.join(F.broadcast(renamed), left_key, how)
     return salted_join(df, renamed, [left_key], how)
+
+
+def join_small(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join ``big`` with a side expected to be small (any number of rows per key).
+
+    ``small`` is broadcast when it holds at most the configured number of rows;
+    otherwise the join shuffles, with hot keys of ``big`` salted.
+    """
+    limit = _conf_int(big, BROADCAST_ROWS_CONF, DEFAULT_BROADCAST_ROWS)
+    if has_at_most(small, limit):
+        return big.join(F.broadcast(small), keys, how)
+    return salted_join(big, small, keys, how)

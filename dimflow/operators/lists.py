@@ -5,8 +5,8 @@ Two matching rules link a list text to dictionary members:
 * ``substring``: a member matches when its name occurs anywhere in the text,
   so ``Niger`` also matches ``Nigeria`` and the empty member matches every
   non-NULL text.  Instead of a nested loop over films x members, the distinct
-  comma pieces of all texts are expanded into their substrings (up to the
-  longest member name) and equi-joined with the member names.  A name without
+  comma pieces of all texts are expanded into their substrings (only at the
+  lengths member names have) and equi-joined with the member names.  A name without
   commas occurs in a text exactly when it occurs in one of its pieces, so the
   result is exact and every step is a hash join or aggregation.
 * ``token``: a member matches when it equals a trimmed, non-empty member of the
@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.functions.lists import split_members, split_pieces, split_tokens, substrings_up_to
-from dimflow.operators.joins import hot_keys, join_dictionary, salted_join
+from dimflow.functions.lists import split_members, split_pieces, split_tokens, substrings_of_lengths
+from dimflow.operators.joins import join_dictionary, join_small
 from dimflow.operators.keys import build_dictionary
 
 
@@ -43,18 +43,21 @@ def substring_map(rows: DataFrame, id_col: str, text_col: str, dim: DataFrame, k
     )
     members = dim.select(key, name)
     named = members.where(F.char_length(name) > 0)
-    longest = named.agg(F.max(F.char_length(name))).first()[0]
+    # The distinct name lengths: at most the declared text length, a bounded list.
+    lengths = [r[0] for r in named.select(F.char_length(name)).distinct().collect()]
     matched = None
-    if longest:
+    if lengths:
         pieces = texts.select(
             id_col, text_col, "_n", F.explode(F.array_distinct(split_pieces(F.col(text_col), sep))).alias("_piece")
         )
         subs = (
             pieces.select("_piece").distinct()
-            .select("_piece", F.explode(substrings_up_to(F.col("_piece"), int(longest))).alias(name))
+            .select("_piece", F.explode(substrings_of_lengths(F.col("_piece"), lengths)).alias(name))
         )
         pairs = join_dictionary(subs, named, name, name, how="inner").select("_piece", key)
-        hits = salted_join(pieces, pairs, ["_piece"], "inner", hot=hot_keys(pieces, ["_piece"]))
+        # Few pieces (for example "USA") hold most films: the piece-to-member
+        # pairs are broadcast when small, else hot pieces are salted.
+        hits = join_small(pieces, pairs, ["_piece"], "inner")
         matched = hits.select(id_col, text_col, "_n", key).distinct()
     # The empty member (at most one: names are distinct) occurs in every text;
     # its key is one value, added as a literal rather than joined.
