@@ -276,6 +276,11 @@ def duration_by_genre(spark, raw_dir):
     return audits.duration_by_genre(_wh(spark, raw_dir))
 
 
+def income_quarantine(spark, raw_dir):
+    """Films whose income text is present but is not money, kept aside for review."""
+    return audits.income_quarantine(_wh(spark, raw_dir))
+
+
 def company_income(spark, raw_dir):
     return audits.company_income(_wh(spark, raw_dir))
 

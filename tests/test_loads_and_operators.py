@@ -119,3 +119,11 @@ def test_build_twice_gives_identical_tables(spark, data_root):
         a = spark.read.parquet(f"{build_one}/{name}")
         b = spark.read.parquet(f"{build_two}/{name}")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_strict_build_writes_nothing_on_bad_rows(spark, data_root, tmp_path):
+    from dimflow.plans import jobs
+    base = str(tmp_path / "strict")
+    with pytest.raises(ValueError, match="declared input schema"):
+        jobs.build_warehouse(spark, f"{data_root}/odd", base, strict=True)
+    assert jobs.published(spark, base) is None
