@@ -111,14 +111,20 @@ def test_build_twice_gives_identical_tables(spark, data_root):
     folder = f"{data_root}/sf0.001"
     base = jobs.default_base(spark, folder) + "-rebuild"
     first = {r["table_name"]: r["row_count"] for r in jobs.build_warehouse(spark, folder, base).collect()}
-    build_one = jobs.published(spark, base).build
+    build_one = jobs.published(spark, base).paths
     second = {r["table_name"]: r["row_count"] for r in jobs.build_warehouse(spark, folder, base).collect()}
-    build_two = jobs.published(spark, base).build
+    build_two = jobs.published(spark, base).paths
     assert first == second and build_one != build_two
     for name in ("fact_ratings", "dim_countries", "dim_movie"):
-        a = spark.read.parquet(f"{build_one}/{name}")
-        b = spark.read.parquet(f"{build_two}/{name}")
+        a = spark.read.parquet(build_one[name])
+        b = spark.read.parquet(build_two[name])
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    merged = jobs.merge_token_languages(spark, folder, base)
+    after = jobs.published(spark, base).paths
+    assert after["dim_movie"] != build_two["dim_movie"] and after["fact_ratings"] == build_two["fact_ratings"]
+    assert merged.count() == spark.read.parquet(build_two["dim_movie"]).count()
+    expected = films.merge_token_languages(spark, folder)
+    assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
 
 
 def test_strict_build_writes_nothing_on_bad_rows(spark, data_root, tmp_path):
