@@ -27,26 +27,33 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (c == F.lit(""))
 
 
-def convert(c: Column, spec: ColumnSpec) -> tuple[Column, Column]:
+def parse(c: Column, spec: ColumnSpec) -> Column:
+    """The typed value of text ``c``; NULL when it is NULL, empty or does not convert."""
     if spec.kind == "text":
-        ok = c.isNull() | (F.char_length(c) <= F.lit(spec.length))
-        return c, ok
+        return c
     if spec.kind == "int":
-        parsed = F.when(c.rlike(INT_PATTERN), c.try_cast("bigint"))
-        ok = _blank(c) | parsed.isNotNull()
-        return F.when(ok, parsed), ok
+        return F.when(c.rlike(INT_PATTERN), c.try_cast("bigint"))
     if spec.kind == "date":
-        parsed = F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
-        ok = _blank(c) | parsed.isNotNull()
-        return F.when(ok, parsed), ok
+        return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
     if spec.kind == "decimal":
         dtype = f"decimal({spec.precision},{spec.scale})"
-        parsed = F.when(c.rlike(decimal_pattern(spec.precision, spec.scale)), c.try_cast(dtype))
-        ok = _blank(c) | parsed.isNotNull()
-        return F.when(ok, parsed), ok
+        return F.when(c.rlike(decimal_pattern(spec.precision, spec.scale)), c.try_cast(dtype))
     raise ValueError(f"unknown column kind {spec.kind!r}")
 
 
+def converts(c: Column, parsed: Column, spec: ColumnSpec) -> Column:
+    """True when text ``c`` is acceptable for ``spec``, given its parsed value."""
+    if spec.kind == "text":
+        return c.isNull() | (F.char_length(c) <= F.lit(spec.length))
+    return _blank(c) | parsed.isNotNull()
+
+
+def convert(c: Column, spec: ColumnSpec) -> tuple[Column, Column]:
+    """``(value, ok)`` for text ``c`` as one expression pair."""
+    parsed = parse(c, spec)
+    return parsed, converts(c, parsed, spec)
+
+
 def null_tokens(c: Column, tokens: tuple[str, ...]) -> Column:
     """Turn exact sentinel texts (for example ``NULL``) into NULL."""
     if not tokens:

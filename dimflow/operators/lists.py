@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from dimflow.functions.lists import split_members, split_pieces, split_tokens, substrings_of_lengths
 from dimflow.operators.joins import join_dictionary, join_small
 from dimflow.operators.keys import build_dictionary
+from dimflow.session import checkpoint_root
 
 
 def list_dictionary(rows: DataFrame, text_col: str, key: str, name: str, sep: str = ",") -> DataFrame:
@@ -41,6 +42,7 @@ def substring_map(rows: DataFrame, id_col: str, text_col: str, dim: DataFrame, k
         .groupBy(id_col, text_col)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
+    checkpoint_root(rows.sparkSession)
     members = dim.select(key, name)
     named = members.where(F.char_length(name) > 0)
     # The distinct name lengths: at most the declared text length, a bounded list.
@@ -54,7 +56,8 @@ def substring_map(rows: DataFrame, id_col: str, text_col: str, dim: DataFrame, k
             pieces.select("_piece").distinct()
             .select("_piece", F.explode(substrings_of_lengths(F.col("_piece"), lengths)).alias(name))
         )
-        pairs = join_dictionary(subs, named, name, name, how="inner").select("_piece", key)
+        # Checkpointed once: the size check and the join then read the same small table.
+        pairs = join_dictionary(subs, named, name, name, how="inner").select("_piece", key).checkpoint(eager=True)
         # Few pieces (for example "USA") hold most films: the piece-to-member
         # pairs are broadcast when small, else hot pieces are salted.
         hits = join_small(pieces, pairs, ["_piece"], "inner")

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.functions.convert import convert, null_tokens
+from dimflow.functions.convert import converts, null_tokens, parse
 from dimflow.spec import TableSpec
 
 REASON = "_reject_column"
@@ -23,16 +23,42 @@ REJECT_COLUMNS = ["table_name", "record_key", "column_name", "bad_value"]
 
 
 def checked(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Raw rows with converted columns, original texts and the reject column."""
-    converted, fails, originals = [], [], []
-    for col in spec.columns:
-        original = raw[col.name]
-        value, ok = convert(null_tokens(original, spec.null_tokens), col)
-        converted.append(value.alias(col.name))
-        originals.append(original.alias(f"_raw_{col.name}"))
-        fails.append(F.when(~ok, F.lit(col.name)))
+    """Raw rows with converted columns, original texts and the reject column.
+
+    Each field is parsed once into its own column; the acceptance tests then
+    read those columns, so the regular expressions and casts run once per
+    field rather than once per use.
+    """
+    texts = {c.name: null_tokens(raw[c.name], spec.null_tokens) for c in spec.columns}
+    parsed = raw.select(
+        *[raw[c.name].alias(f"_raw_{c.name}") for c in spec.columns],
+        *[texts[c.name].alias(f"_txt_{c.name}") for c in spec.columns if c.kind != "text"],
+        *[parse(texts[c.name], c).alias(c.name) for c in spec.columns],
+    )
+    fails = []
+    for c in spec.columns:
+        text = F.col(c.name) if c.kind == "text" else F.col(f"_txt_{c.name}")
+        fails.append(F.when(~converts(text, F.col(c.name), c), F.lit(c.name)))
     reason = F.coalesce(*fails) if len(fails) > 1 else fails[0]
-    return raw.select(*converted, *originals, reason.alias(REASON))
+    return parsed.select(*spec.column_names, *[f"_raw_{c}" for c in spec.column_names], reason.alias(REASON))
+
+
+def checked_compact(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """``checked`` with the original texts kept for rejected rows only.
+
+    Written once, it yields both the staged table and the quarantine
+    (``staged_from_checked`` and ``rejects_from_checked``) without a second
+    scan of the raw file; the NULL originals of accepted rows cost almost
+    nothing in Parquet.
+    """
+    rows = checked(raw, spec)
+    bad = F.col(REASON).isNotNull()
+    originals = [F.when(bad, F.col(f"_raw_{c}")).alias(f"_raw_{c}") for c in spec.column_names]
+    return rows.select(*spec.column_names, *originals, REASON)
+
+
+def staged_from_checked(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    return rows.where(F.col(REASON).isNull()).select(*spec.column_names)
 
 
 def staged(raw: DataFrame, spec: TableSpec) -> DataFrame:
