@@ -31,6 +31,7 @@ from dimflow.operators.keys import assign_keys, build_dictionary
 from dimflow.operators.lists import bridge, list_dictionary, substring_map, token_map
 from dimflow.operators.quality import union_all
 from dimflow.sources import typed_load
+from dimflow.sources.csv_files import load_delivery
 from dimflow.sources.raw import read_raw
 from dimflow.spec import FILM_SPECS, FILM_TABLES
 
@@ -43,13 +44,18 @@ DIRECTOR = "Director"
 
 class Warehouse:
     def __init__(self, spark: SparkSession, raw_dir: str | None = None,
-                 staged: dict[str, DataFrame] | None = None):
+                 staged: dict[str, DataFrame] | None = None, raw_format: str = "parquet"):
+        """``raw_format`` is ``parquet`` (one ``<table>.parquet`` per input) or
+        ``csv`` (one CSV delivery folder ``<table>`` per input, bound by position)."""
         self.spark = spark
         self.raw_dir = raw_dir
+        self.raw_format = raw_format
         self._staged = dict(staged or {})
 
     # -- raw and staged -------------------------------------------------
     def raw(self, name: str) -> DataFrame:
+        if self.raw_format == "csv":
+            return load_delivery(self.spark, f"{self.raw_dir.rstrip('/')}/{name}", FILM_SPECS[name])
         return read_raw(self.spark, self.raw_dir, FILM_SPECS[name])
 
     def stage(self, name: str) -> DataFrame:

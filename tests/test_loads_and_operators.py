@@ -133,3 +133,20 @@ def test_strict_build_writes_nothing_on_bad_rows(spark, data_root, tmp_path):
     with pytest.raises(ValueError, match="declared input schema"):
         jobs.build_warehouse(spark, f"{data_root}/odd", base, strict=True)
     assert jobs.published(spark, base) is None
+
+
+def test_build_from_csv_deliveries_equals_build_from_parquet(spark, data_root, tmp_path):
+    from dimflow.plans import jobs
+    from dimflow.plans.warehouse import Warehouse
+    from dimflow.spec import FILM_TABLES
+    folder = f"{data_root}/odd"
+    raw = Warehouse(spark, folder)
+    for spec in FILM_TABLES:
+        write_delivery(raw.raw(spec.name), str(tmp_path / "csv" / spec.name))
+    counts = jobs.build_warehouse(spark, str(tmp_path / "csv"), str(tmp_path / "wh"), raw_format="csv")
+    expected = {"fact_ratings": raw.fact_ratings.count(), "dim_movie": raw.dim_movie.count()}
+    got = {r["table_name"]: r["row_count"] for r in counts.collect()}
+    assert got["fact_ratings"] == expected["fact_ratings"] and got["dim_movie"] == expected["dim_movie"]
+    names = jobs.register_tables(spark, str(tmp_path / "wh"), "films_test")
+    assert "films_test.fact_ratings" in names
+    assert spark.sql("SELECT count(*) FROM films_test.fact_ratings").first()[0] == expected["fact_ratings"]
