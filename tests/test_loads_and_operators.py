@@ -150,3 +150,18 @@ def test_build_from_csv_deliveries_equals_build_from_parquet(spark, data_root, t
     names = jobs.register_tables(spark, str(tmp_path / "wh"), "films_test")
     assert "films_test.fact_ratings" in names
     assert spark.sql("SELECT count(*) FROM films_test.fact_ratings").first()[0] == expected["fact_ratings"]
+
+
+def test_report_year_filter_reaches_the_scan(spark, data_root, tmp_path):
+    from dimflow.plans import jobs, reports
+    base = str(tmp_path / "wh")
+    jobs.build_warehouse(spark, f"{data_root}/sf0.001", base)
+    wh = jobs.published(spark, base)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = reports.top_genres(wh)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(date_published,2017-01-01)" in plan
+    assert "LessThan(date_published,2020-01-01)" in plan
+    assert "TakeOrderedAndProject" in plan
+    scan = reports.rating_bands(wh)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "ReadSchema: struct<avg_rating:decimal(4,2),dim_movie_id:string>" in scan
