@@ -159,7 +159,12 @@ class Warehouse:
         credits = credits.select("movie_id", "dim_names_id", F.col("id_dim_category").alias("dim_category_id"))
 
         with_credit = salted_join(credits, rated, ["movie_id"], "inner")
-        without_credit = rated.join(credits.select("movie_id").distinct(), "movie_id", "left_anti").select(
+        # Films with any credit, from the film ids alone: no second pass over the
+        # de-duplicated, person-resolved credits.
+        credit_films = (self.stage("director_mapping").select("movie_id")
+                        .unionByName(self.stage("role_mapping").select("movie_id"))
+                        .where(F.col("movie_id").isNotNull()).distinct())
+        without_credit = rated.join(credit_films, "movie_id", "left_anti").select(
             "*", F.lit(None).cast("string").alias("dim_names_id"), F.lit(None).cast("bigint").alias("dim_category_id")
         )
         cols = ["avg_rating", "total_votes", "median_rating", F.col("movie_id").alias("dim_movie_id"),
