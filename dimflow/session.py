@@ -7,13 +7,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are written for: adaptive execution with skew handling,
-# binary string order, and a broadcast limit that the size checks in
-# dimflow.operators.joins stay below.
+# Settings the jobs are written for: adaptive execution that coalesces small
+# shuffle partitions and splits skewed ones, input splits and shuffle targets
+# of a size an executor core sorts without spilling, and compact Parquet.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
