@@ -14,7 +14,7 @@ import pytest
 from dimflow.plans import reports
 from dimflow.plans.warehouse import Warehouse
 
-from conftest import write_raw
+from raw_tables import write_raw
 
 MOVIE = (["id", "title", "year", "date_published", "duration", "country", "worldwide_gross_income", "languages",
           "production_company"], [

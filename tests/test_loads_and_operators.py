@@ -10,7 +10,7 @@ from dimflow.sources import typed_load
 from dimflow.sources.csv_files import load_delivery, write_delivery
 from dimflow.spec import RATINGS, TableSpec, text
 
-from conftest import write_raw
+from raw_tables import write_raw
 
 
 def test_strict_load_fails_even_when_only_counting(spark):
