@@ -33,6 +33,7 @@ from dimflow.operators.quality import union_all
 from dimflow.sources import typed_load
 from dimflow.sources.csv_files import load_delivery
 from dimflow.sources.raw import read_raw
+from dimflow.session import checkpoint_root
 from dimflow.spec import FILM_SPECS, FILM_TABLES
 
 WAREHOUSE_TABLES = ("dim_movie", "dim_names", "dim_genre", "dim_category", "dim_languages", "dim_countries",
@@ -149,7 +150,10 @@ class Warehouse:
         genres = join_dictionary(self.stage("genre").where(F.col("movie_id").isNotNull()),
                                  self.dim_genre, "genre", "genre_name", how="left")
         genres = genres.select("movie_id", F.col("id_genre").alias("dim_genre_id"))
-        rated = ratings.join(films, "movie_id").join(genres, "movie_id", "left")
+        # Read twice below (films with and without credits): written once to the
+        # shared checkpoint folder instead of being joined twice.
+        checkpoint_root(self.spark)
+        rated = ratings.join(films, "movie_id").join(genres, "movie_id", "left").checkpoint(eager=True)
 
         people = self.dim_names.select(F.col("id_dim_names").alias("names_id"),
                                        F.col("id_dim_names").alias("dim_names_id")).where(F.col("names_id").isNotNull())
