@@ -16,6 +16,7 @@ overlap of their multisets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: 20 bands of 5 registers miss a pair of similarity 0.8 once in 2,800 times.
 BANDS, BAND_REGISTERS = 20, 5
+#: Of 100 registers, two texts of similarity 0.8 agree in fewer than this once in 50,000 times.
+LEAST_EQUAL = 62
+#: Texts of a bucket that the others are compared with in one turn.
+LEADERS = 16
 
 _SPACES = byte_flags(WHITE_SPACE)
 _TO_UNIT = 2.0**-53
@@ -100,18 +105,21 @@ def _band_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def _fingerprints(rows: DataFrame) -> DataFrame:
-    """``id``, ``digest`` and the band keys of each text in ``id``, ``digest``, ``text``."""
-    schema = T.StructType([rows.schema["id"], rows.schema["digest"], T.StructField("bands", T.ArrayType(T.LongType()))])
+    """``id``, ``digest``, band keys and a byte of every register for each text in ``id``, ``digest``, ``text``."""
+    lists = [T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("sketch", T.ArrayType(T.ByteType()))]
+    schema = T.StructType([rows.schema["id"], rows.schema["digest"], *lists])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, flat, bounds in text_slices(batch, "text"):
                 shingles, owners = text_shingles(flat, bounds)
-                keys = _band_keys(signatures(shingles, owners, part.num_rows, BANDS * BAND_REGISTERS))
+                signature = signatures(shingles, owners, part.num_rows, BANDS * BAND_REGISTERS)
                 has_words = np.isin(np.arange(part.num_rows), owners)
-                ends = np.concatenate([[0], np.cumsum(has_words * BANDS)]).astype(np.int32)
-                bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[has_words].reshape(-1)))
-                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("digest"), bands], names=["id", "digest", "bands"])
+                lists = []
+                for values in (_band_keys(signature), mix(signature.view(np.uint64)).astype(np.uint8).view(np.int8)):
+                    ends = np.append(0, np.cumsum(has_words * values.shape[1])).astype(np.int32)
+                    lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(values[has_words].reshape(-1))))
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("digest"), *lists], names=schema.names)
 
     return rows.mapInArrow(run, schema)
 
@@ -149,14 +157,67 @@ def _verified(pairs: DataFrame, similarity: float) -> DataFrame:
     return pairs.mapInArrow(run, schema).where(F.col("similarity") >= similarity)
 
 
-def near_duplicate_links(docs: DataFrame, id_column: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
-    """Distinct texts and the links between them.
+def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs ``u``, ``v`` whose sketches agree in enough registers to be worth reading their texts."""
+    side = lambda name: sketches.select(F.col("id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
+    joined = pairs.join(side("u"), "u").join(side("v"), "v")
+    equal = F.filter(F.zip_with("sketch_u", "sketch_v", lambda a, b: a == b), lambda same: same)
+    return joined.where(F.size(equal) >= LEAST_EQUAL).select("u", "v")
 
-    Returns ``members`` (``id``, ``representative``: the smallest id with the
-    same text) and ``links`` (``u``, ``v``, ``similarity``) between
-    representatives.  In every bucket each text is compared with the bucket's
-    two leaders, never with all others, so the work is in proportion to the
-    input even if a third of it is one group of near copies.
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    sides = pairs.select("u", "v", F.explode(F.array("u", "v")).alias("id")).join(texts, "id")
+    text_of = lambda name: F.max(F.when(F.col("id") == F.col(name), F.col("text"))).alias(f"text_{name}")
+    return sides.groupBy("u", "v").agg(text_of("u"), text_of("v"))
+
+
+def _candidates(buckets: DataFrame, leaders: int, turn: int) -> DataFrame:
+    """Texts ``id`` of each bucket with those leaders of it that are in another class.
+
+    A bucket with no more texts than leaders is compared whole, once.  The first
+    leader's class is taken for the main one: its own texts need not look for
+    the others, which look for it.
+    """
+    ranked = buckets.withColumn("rank", F.xxhash64("id", "bucket", F.lit(turn)))
+    main = ranked.groupBy("bucket").agg(F.min_by("class", "rank").alias("main"), F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+    ranked = ranked.join(main.where("low != high").where(F.lit(turn < 2) | (F.col("n") > leaders)), "bucket")
+    seat = F.when(F.col("n") <= leaders, F.col("rank")).otherwise(F.pmod("rank", F.lit(leaders)))
+    heads = ranked.groupBy("bucket", seat).agg(F.min_by(F.struct("id", "class"), "rank").alias("head")).select("bucket", "head")
+    met = ranked.where("class != main").join(heads, "bucket").where("class != head.class")
+    return met.select(F.least("id", "head.id").alias("u"), F.greatest("id", "head.id").alias("v")).distinct()
+
+
+def _linked_classes(texts: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """``node`` and ``component`` of all texts that are linked to another one.
+
+    Texts that share a bucket are candidates.  A first leader joins nearly all
+    of a large group at a cost in proportion to its size.  Texts that are still
+    in different classes are compared with more leaders, which change every
+    turn, until a turn joins nothing more.
+    """
+    start = sketches.select("id", F.explode("bands").alias("bucket"))
+    shared = start.groupBy("bucket").count().where("count > 1").select("bucket")
+    start = start.join(shared, "bucket").checkpoint()
+    buckets, links, classes = start.withColumn("class", F.col("id")), None, None
+    for turn in count():
+        pairs = _likely(_candidates(buckets, LEADERS if turn else 1, turn), sketches)
+        found = _verified(_with_texts(pairs, texts), similarity).select("u", "v").checkpoint()
+        if found.isEmpty() and turn:
+            return classes
+        links = found if links is None else links.unionByName(found)
+        classes = components(links)
+        joined = start.join(classes, start["id"] == classes["node"], "left")
+        buckets = joined.select("id", "bucket", F.coalesce("component", "id").alias("class"))
+
+
+def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """One row per document id: its class, which is the smallest id in it.
+
+    Documents are in one class if a chain of links of at least the given
+    similarity joins them.  Equal texts, empty and null ones included, are
+    always one class.  Texts with fewer than five words count as one shingle.
+    Rows without an id are left out; a repeated id counts once, in the smallest
+    class of its texts.  ``representative`` is the smallest id with the same text.
     """
     checkpoint_root(docs.sparkSession)
     content = F.coalesce(F.col(f"`{text}`"), F.lit(""))
@@ -164,35 +225,13 @@ def near_duplicate_links(docs: DataFrame, id_column: str = "doc_id", text: str =
         F.col(f"`{id_column}`").alias("id"), F.unhex(F.md5(content.cast("binary"))).alias("digest"), content.alias("text")
     )
     prints = _fingerprints(rows).checkpoint()
-    distinct = prints.groupBy("digest").agg(F.min("id").alias("representative"), F.first("bands").alias("bands"))
-    members = prints.select("id", "digest").join(distinct.select("digest", "representative"), "digest")
+    distinct = prints.groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")).checkpoint()
+    members = prints.select("id", "digest").join(distinct.select("digest", F.col("id").alias("representative")), "digest")
     members = members.groupBy("id").agg(F.min("representative").alias("representative"))
 
-    buckets = distinct.select(F.struct(F.xxhash64("representative").alias("rank"), F.col("representative").alias("id")).alias("text"), F.explode("bands").alias("bucket"))
-    leaders = buckets.groupBy("bucket").agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low != high")
-    found = buckets.join(leaders, "bucket").select(F.col("text.id").alias("id"), F.explode(F.array("low.id", "high.id")).alias("leader"))
-    pairs = found.where("id != leader").select(F.least("id", "leader").alias("u"), F.greatest("id", "leader").alias("v")).distinct().checkpoint()
-
-    sides = pairs.select("u", "v", F.explode(F.array("u", "v")).alias("id"))
-    texts = sides.join(rows.select("id", "text"), "id").groupBy("u", "v")
-    texts = texts.agg(F.max(F.when(F.col("id") == F.col("u"), F.col("text"))).alias("text_u"), F.max(F.when(F.col("id") == F.col("v"), F.col("text"))).alias("text_v"))
-    return members, _verified(texts, similarity).checkpoint()
-
-
-def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """One row per document id: its class (the smallest id in it) and the links of its text.
-
-    Equal texts, empty and null ones included, are always one class.  Texts
-    with fewer than five words count as one shingle.  Rows without an id are
-    left out; a repeated id counts once, in the smallest class of its texts.
-    """
-    members, links = near_duplicate_links(docs, id_column, text, similarity)
-    classes = components(links.select("u", "v"))
-    ends = links.select(F.explode(F.array("u", "v")).alias("representative")).groupBy("representative").agg(F.count("*").alias("n_links"))
-    known = members.join(classes.withColumnRenamed("node", "representative"), "representative", "left").join(ends, "representative", "left")
-    return known.select(
-        F.col("id").alias(id_column), F.coalesce("component", "representative").alias("class_id"), "representative", F.coalesce("n_links", F.lit(0)).alias("n_links")
-    )
+    classes = _linked_classes(rows.select("id", "text"), distinct.select("id", "bands", "sketch"), similarity)
+    known = members.join(classes, members["representative"] == classes["node"], "left")
+    return known.select(F.col("id").alias(id_column), F.coalesce("component", "representative").alias("class_id"), "representative")
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:

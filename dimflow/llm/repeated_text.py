@@ -6,7 +6,8 @@ windows have the same smallest hash wherever they stand, so they meet in one
 group of stretches, and most of the corpus, whose hashes occur once, needs no
 further work.  Stretches that are equal as a whole are settled by their first
 document.  The different ones of a group are joined to a text whose suffix
-array puts equal windows side by side.
+array puts equal windows side by side.  A passage that very many texts quote
+makes a group too large for that; its windows are grouped by their own hashes.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ WINDOW = 100
 ANCHOR = 32
 #: Windows of one stretch, at most (only text that repeats itself reaches it).
 LONGEST = 1000
-#: Bytes joined to one text for a suffix array; a group of stretches is never divided.
+#: Bytes joined to one text for a suffix array; a group of stretches is not divided.
 SUFFIX_TEXT_BYTES = 1 << 20
+#: A group with more stretches than this is too large for one task; its windows are compared one by one.
+CROWDED = 2000
 #: A byte that UTF-8 never uses, between stretches.
 _BORDER = b"\xff"
 
@@ -176,6 +179,34 @@ def _compared(pieces: DataFrame) -> DataFrame:
     return pieces.mapInArrow(run, schema)
 
 
+def _windows(pieces: DataFrame) -> DataFrame:
+    """The hash, document and start of every window of the pieces."""
+    schema = T.StructType([pieces.schema["group"], T.StructField("window", T.LongType()), pieces.schema["id"], T.StructField("start", T.IntegerType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, flat, bounds in text_slices(batch, "piece"):
+                counts = np.diff(bounds) - WINDOW + 1
+                row = np.repeat(np.arange(len(counts)), counts)
+                offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+                own = part.select(["group", "id", "start"]).take(pa.array(row))
+                at = bounds[row] + offset
+                start = own.column("start").to_numpy() + offset
+                hashes = SpanHasher(flat)(at, at + WINDOW).view(np.int64)
+                yield pa.RecordBatch.from_arrays([own.column("group"), pa.array(hashes), own.column("id"), pa.array(start, pa.int32())], names=schema.names)
+
+    return pieces.mapInArrow(run, schema)
+
+
+def _compared_one_by_one(pieces: DataFrame) -> DataFrame:
+    """As ``_compared``, for groups of any size: a window's first place is reduced before the shuffle."""
+    windows = _windows(pieces).checkpoint()
+    place = F.struct("id", "start")
+    firsts = windows.groupBy("group", "window").agg(F.min(place).alias("first"))
+    later = windows.join(firsts, ["group", "window"]).where(place != F.col("first"))
+    return later.select("id", "start", F.lit(1).alias("n"))
+
+
 def _cut(rows: DataFrame) -> DataFrame:
     """Each text without the windows listed in ``starts`` and ``counts``."""
     schema = T.StructType([rows.schema["id"], *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")), T.StructField("kept", T.BinaryType())])
@@ -214,19 +245,20 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     # Groups are counted before anything else is shuffled; most hold one stretch and end here.
     differ = (F.min("own") != F.max("own")) | F.max("inner")
     groups = found.groupBy("group").agg(F.count("*").alias("n_rows"), differ.alias("differ")).where("n_rows > 1 or differ")
-    shared = found.drop("inner").join(groups.select("group", "differ"), "group").checkpoint()
+    shared = found.drop("inner").join(groups.select("group", "differ", (F.col("n_rows") > CROWDED).alias("crowded")), "group").checkpoint()
     firsts = shared.groupBy("group", "own").agg(F.min("id").alias("first"))
     placed = shared.join(firsts, ["group", "own"])
     later = F.col("again") | (F.col("id") != F.col("first"))
     whole = placed.where(later).select("id", "start", F.col("n").cast("int").alias("n"))
 
-    wanted = placed.where(~later & F.col("differ")).groupBy("id").agg(F.collect_list(F.struct("group", "start", "n")).alias("stretches"))
+    wanted = placed.where(~later & F.col("differ")).groupBy("id").agg(F.collect_list(F.struct("group", "start", "n", "crowded")).alias("stretches"))
     data = F.encode("text", "UTF-8")
     pieces = rows.join(wanted, "id").select("id", data.alias("data"), F.explode("stretches").alias("s"))
-    pieces = pieces.select(F.col("s.group").alias("group"), "id", F.col("s.start").alias("start"), F.substring("data", F.col("s.start") + 1, F.col("s.n") + WINDOW - 1).alias("piece"))
-    compared = _compared(pieces.repartition("group").sortWithinPartitions("group")).checkpoint()
+    piece = F.substring("data", F.col("s.start") + 1, F.col("s.n") + WINDOW - 1).alias("piece")
+    pieces = pieces.select(F.col("s.group").alias("group"), "id", F.col("s.start").alias("start"), F.col("s.crowded").alias("crowded"), piece).checkpoint()
+    compared = _compared(pieces.where("not crowded").repartition("group").sortWithinPartitions("group")).checkpoint()
 
-    spans = whole.unionByName(compared).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+    spans = whole.unionByName(compared).unionByName(_compared_one_by_one(pieces.where("crowded"))).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
     return _cut(rows.join(spans, "id", "left").select("id", "text", "spans")).withColumnRenamed("id", id_column)
 
 

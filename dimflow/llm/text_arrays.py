@@ -23,7 +23,7 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 def text_slices(batch: pa.RecordBatch, column: str | int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """The batch in slices of about ``SLICE_BYTES``, each with its text bytes and row bounds."""
-    texts = pc.fill_null(batch.column(column).cast(pa.large_string()), "")
+    texts = pc.fill_null(batch.column(column).cast(pa.large_binary()), b"")
     lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False)
     groups = (np.cumsum(lengths) - lengths) // SLICE_BYTES
     edges = np.flatnonzero(np.diff(groups, prepend=-1, append=-1)) if len(groups) else []

@@ -132,6 +132,9 @@ def write_archives(pages: DataFrame, folder: str, date: str, id_column: str = "p
 def read_archives(archives: DataFrame) -> DataFrame:
     """Every record of the archives in column ``path``, read in sequence and checked.
 
+    Each partition of ``archives`` is one task; what ``write_archives`` returns
+    has one archive in each.
+
     Returns ``page_id``, ``url``, ``record_type``, ``refers_to``, and the full
     payload's ``payload_bytes`` and ``payload_digest``; ``payload`` is null for
     revisits.
@@ -164,4 +167,4 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         rows, size = [], 0
             yield pa.RecordBatch.from_pylist(rows, types)
 
-    return archives.select("path").repartition(max(1, archives.count()), "path").mapInArrow(run, schema)
+    return archives.select("path").mapInArrow(run, schema)
