@@ -9,14 +9,13 @@ probability equal to their weighted Jaccard similarity.  Points are drawn in
 order of time and only until all registers are filled, so that the cost of a
 signature hardly depends on the number of registers.
 
-Documents that agree in a whole band of registers are compared by the exact
-overlap of their multisets.
+Documents that agree in a whole band of registers are candidates; links are
+decided by the exact overlap of their multisets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimflow.llm.components import components
+from dimflow.llm.tables import broadcast_if_small
 from dimflow.llm.text_arrays import WHITE_SPACE, SpanHasher, byte_flags, mix, shingle_hashes, text_slices, word_spans
 from dimflow.session import checkpoint_root
 
@@ -34,8 +34,8 @@ SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 20, 5
 #: Of 100 registers, two texts of similarity 0.8 agree in fewer than this once in 50,000 times.
 LEAST_EQUAL = 62
-#: Texts of a bucket that the others are compared with in one turn.
-LEADERS = 16
+#: Texts of a large bucket that those in other classes are compared with.
+LEADERS = 8
 
 _SPACES = byte_flags(WHITE_SPACE)
 _TO_UNIT = 2.0**-53
@@ -171,17 +171,18 @@ def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return sides.groupBy("u", "v").agg(text_of("u"), text_of("v"))
 
 
-def _candidates(buckets: DataFrame, leaders: int, turn: int) -> DataFrame:
+def _candidates(buckets: DataFrame, leaders: int) -> DataFrame:
     """Texts ``id`` of each bucket with those leaders of it that are in another class.
 
-    A bucket with no more texts than leaders is compared whole, once.  The first
-    leader's class is taken for the main one: its own texts need not look for
-    the others, which look for it.
+    A bucket with no more texts than twice the leaders is compared whole.  The
+    first leader's class is taken for the main one: its own texts need not look
+    for the others, which look for it.
     """
-    ranked = buckets.withColumn("rank", F.xxhash64("id", "bucket", F.lit(turn)))
+    ranked = buckets.withColumn("rank", F.xxhash64("id", "bucket"))
     main = ranked.groupBy("bucket").agg(F.min_by("class", "rank").alias("main"), F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
-    ranked = ranked.join(main.where("low != high").where(F.lit(turn < 2) | (F.col("n") > leaders)), "bucket")
-    seat = F.when(F.col("n") <= leaders, F.col("rank")).otherwise(F.pmod("rank", F.lit(leaders)))
+    ranked = ranked.join(main.where("low != high"), "bucket")
+    whole = F.lit(leaders > 1) & (F.col("n") <= 2 * leaders)
+    seat = F.when(whole, F.col("rank")).otherwise(F.pmod("rank", F.lit(leaders)))
     heads = ranked.groupBy("bucket", seat).agg(F.min_by(F.struct("id", "class"), "rank").alias("head")).select("bucket", "head")
     met = ranked.where("class != main").join(heads, "bucket").where("class != head.class")
     return met.select(F.least("id", "head.id").alias("u"), F.greatest("id", "head.id").alias("v")).distinct()
@@ -190,24 +191,24 @@ def _candidates(buckets: DataFrame, leaders: int, turn: int) -> DataFrame:
 def _linked_classes(texts: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
     """``node`` and ``component`` of all texts that are linked to another one.
 
-    Texts that share a bucket are candidates.  A first leader joins nearly all
-    of a large group at a cost in proportion to its size.  Texts that are still
-    in different classes are compared with more leaders, which change every
-    turn, until a turn joins nothing more.
+    Texts that share a bucket are candidates.  One leader joins nearly all of a
+    large group at a cost in proportion to its size.  Texts that are still in
+    different classes are then compared with each other or, in a large bucket,
+    with several leaders.  A text shares some seven buckets with each text that
+    it is linked to, so it stays apart only if it is linked to very few of a
+    large group.
     """
     start = sketches.select("id", F.explode("bands").alias("bucket"))
     shared = start.groupBy("bucket").count().where("count > 1").select("bucket")
     start = start.join(shared, "bucket").checkpoint()
-    buckets, links, classes = start.withColumn("class", F.col("id")), None, None
-    for turn in count():
-        pairs = _likely(_candidates(buckets, LEADERS if turn else 1, turn), sketches)
-        found = _verified(_with_texts(pairs, texts), similarity).select("u", "v").checkpoint()
-        if found.isEmpty() and turn:
-            return classes
-        links = found if links is None else links.unionByName(found)
-        classes = components(links)
-        joined = start.join(classes, start["id"] == classes["node"], "left")
-        buckets = joined.select("id", "bucket", F.coalesce("component", "id").alias("class"))
+    # Most texts share no bucket; only the others are read again, and shuffled at most once.
+    texts = texts.join(broadcast_if_small(start.select("id").distinct().checkpoint()), "id").checkpoint()
+    first = _verified(_with_texts(_likely(_candidates(start.withColumn("class", F.col("id")), 1), sketches), texts), similarity)
+    first = first.select("u", "v").checkpoint()
+    joined = start.join(components(first), F.col("id") == F.col("node"), "left")
+    buckets = joined.select("id", "bucket", F.coalesce("component", "id").alias("class"))
+    second = _verified(_with_texts(_likely(_candidates(buckets, LEADERS), sketches), texts), similarity)
+    return components(first.unionByName(second.select("u", "v")))
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
