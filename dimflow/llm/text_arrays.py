@@ -104,7 +104,7 @@ def shingle_hashes(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.n
     if not n:
         return words, rows
     total = np.zeros(n, np.uint64)
-    for k in range(size):
+    for k in range(min(size, n)):
         total[: n - k] += mix(words[k:] + np.uint64(k + 1)) * np.uint64(2 * k + 1)
     whole = np.zeros(n, bool)
     if n >= size:
