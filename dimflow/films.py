@@ -85,7 +85,7 @@ def csv_round_trip(spark: SparkSession, raw_dir: str) -> DataFrame:
         raw = wh.raw(spec.name)
         path = f"{folder}/{spec.name}"
         write_delivery(raw, path)
-        back = load_delivery(spark, path, spec)
+        back = load_delivery(spark, path, spec, multi_line=True)
         # Per distinct row value: copies in the input and in the read-back.
         tagged = raw.withColumn("_in", F.lit(1)).withColumn("_back", F.lit(0)).unionByName(
             back.withColumn("_in", F.lit(0)).withColumn("_back", F.lit(1)))

@@ -48,12 +48,6 @@ def converts(c: Column, parsed: Column, spec: ColumnSpec) -> Column:
     return _blank(c) | parsed.isNotNull()
 
 
-def convert(c: Column, spec: ColumnSpec) -> tuple[Column, Column]:
-    """``(value, ok)`` for text ``c`` as one expression pair."""
-    parsed = parse(c, spec)
-    return parsed, converts(c, parsed, spec)
-
-
 def null_tokens(c: Column, tokens: tuple[str, ...]) -> Column:
     """Turn exact sentinel texts (for example ``NULL``) into NULL."""
     if not tokens:

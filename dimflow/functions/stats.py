@@ -30,24 +30,6 @@ def hundredths(value: Column) -> Column:
     return (value * 100).cast("decimal(38,0)")
 
 
-def rounded_mean_of_ints(values: Column, out_type: str = "decimal(10,2)") -> Column:
-    """Aggregate: mean of integer values rounded half up to 2 places, exactly.
-
-    Spark averages integers as doubles; here the mean is formed as an exact
-    ratio of integer sums so that a true x.xx5 rounds up and never drifts.
-    """
-    total = F.sum(values.cast("decimal(38,0)")) * 100
-    count = F.count(values)
-    return (half_up_ratio(total, count) / 100).cast(out_type)
-
-
-def rounded_mean_of_hundredths(values: Column, out_type: str = "decimal(4,2)") -> Column:
-    """Aggregate: mean of a two-place decimal, rounded half up to 2 places, exactly."""
-    total = F.sum((values * 100).cast("decimal(38,0)"))
-    count = F.count(values)
-    return (half_up_ratio(total, count) / 100).cast(out_type)
-
-
 # Rating bands of the reports: closed ranges, first match wins, and a rating
 # outside all of them (for example 3.95 or 0.90) falls into the NULL band.
 RATING_BANDS = (

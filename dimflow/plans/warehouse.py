@@ -56,7 +56,7 @@ class Warehouse:
     # -- raw and staged -------------------------------------------------
     def raw(self, name: str) -> DataFrame:
         if self.raw_format == "csv":
-            return load_delivery(self.spark, f"{self.raw_dir.rstrip('/')}/{name}", FILM_SPECS[name])
+            return load_delivery(self.spark, f"{self.raw_dir.rstrip('/')}/{name}", FILM_SPECS[name], keep_damaged=True)
         return read_raw(self.spark, self.raw_dir, FILM_SPECS[name])
 
     def stage(self, name: str) -> DataFrame:

@@ -6,8 +6,9 @@ a quote, a line break or a leading or trailing space, with quotes doubled
 inside.  NULL is written as an empty, unenclosed field and empty text as
 ``""``, and loading keeps the two apart.  Loading skips each file's header
 and binds fields to the declared columns by position, never by header name.
+A line with too many or too few fields is damaged; loading can keep its text.
 Quoted line breaks need ``multi_line=True``, which reads each part file in
-one task; part files stay bounded because the writer splits by partition.
+one task; without it large files are split.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from dimflow.spec import TableSpec
 # field can be told apart: Spark turns both into NULL under its defaults.
 _NULL_SENTINEL = "\u0000dimflow-null\u0000"
 
+#: Holds the text of a line whose number of fields is wrong, and else NULL.
+DAMAGED_LINE = "_damaged_line"
+
 WRITE_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -42,13 +46,17 @@ def write_delivery(df: DataFrame, path: str) -> None:
     text.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
-def load_delivery(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool = True) -> DataFrame:
+def load_delivery(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool = False, keep_damaged: bool = False) -> DataFrame:
     """Read a CSV delivery as text columns named by ``spec``, bound by field position.
 
     Every value is text (NULL for an empty unenclosed field, ``''`` for
     ``""``); the typed load in ``dimflow.sources.typed_load`` converts it.
+    ``keep_damaged`` adds the column ``DAMAGED_LINE``, by which that load
+    rejects damaged lines.
     """
     positional = StructType([StructField(f"_c{i}", StringType()) for i in range(len(spec.columns))])
+    if keep_damaged:
+        positional = positional.add(DAMAGED_LINE, StringType())
     df = (
         spark.read.schema(positional)
         .option("header", "true")
@@ -62,8 +70,9 @@ def load_delivery(spark: SparkSession, path: str, spec: TableSpec, multi_line: b
         .option("nullValue", _NULL_SENTINEL)
         .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", DAMAGED_LINE)
         .option("columnPruning", "false")
         .option("encoding", "UTF-8")
         .csv(path)
     )
-    return df.select(*[F.col(f"_c{i}").alias(c.name) for i, c in enumerate(spec.columns)])
+    return df.select(*[F.col(f"_c{i}").alias(c.name) for i, c in enumerate(spec.columns)], *[DAMAGED_LINE] * keep_damaged)

@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.functions.convert import converts, null_tokens, parse
+from dimflow.sources.csv_files import DAMAGED_LINE
 from dimflow.spec import TableSpec
 
 REASON = "_reject_column"
+#: Stands for the column of a row that was rejected as a whole line.
+WHOLE_LINE = "(line)"
 REJECT_COLUMNS = ["table_name", "record_key", "column_name", "bad_value"]
 
 
@@ -27,20 +30,23 @@ def checked(raw: DataFrame, spec: TableSpec) -> DataFrame:
 
     Each field is parsed once into its own column; the acceptance tests then
     read those columns, so the regular expressions and casts run once per
-    field rather than once per use.
+    field rather than once per use.  Damaged lines of a CSV delivery fail as a
+    whole, whatever their fields hold.
     """
+    damaged = [DAMAGED_LINE] if DAMAGED_LINE in raw.columns else []
     texts = {c.name: null_tokens(raw[c.name], spec.null_tokens) for c in spec.columns}
     parsed = raw.select(
         *[raw[c.name].alias(f"_raw_{c.name}") for c in spec.columns],
         *[texts[c.name].alias(f"_txt_{c.name}") for c in spec.columns if c.kind != "text"],
         *[parse(texts[c.name], c).alias(c.name) for c in spec.columns],
+        *damaged,
     )
-    fails = []
+    fails = [F.when(F.col(c).isNotNull(), F.lit(WHOLE_LINE)) for c in damaged]
     for c in spec.columns:
         text = F.col(c.name) if c.kind == "text" else F.col(f"_txt_{c.name}")
         fails.append(F.when(~converts(text, F.col(c.name), c), F.lit(c.name)))
     reason = F.coalesce(*fails) if len(fails) > 1 else fails[0]
-    return parsed.select(*spec.column_names, *[f"_raw_{c}" for c in spec.column_names], reason.alias(REASON))
+    return parsed.select(*spec.column_names, *[f"_raw_{c}" for c in spec.column_names], *damaged, reason.alias(REASON))
 
 
 def checked_compact(raw: DataFrame, spec: TableSpec) -> DataFrame:
@@ -54,7 +60,7 @@ def checked_compact(raw: DataFrame, spec: TableSpec) -> DataFrame:
     rows = checked(raw, spec)
     bad = F.col(REASON).isNotNull()
     originals = [F.when(bad, F.col(f"_raw_{c}")).alias(f"_raw_{c}") for c in spec.column_names]
-    return rows.select(*spec.column_names, *originals, REASON)
+    return rows.select(*spec.column_names, *originals, *(c for c in rows.columns if c == DAMAGED_LINE), REASON)
 
 
 def staged_from_checked(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -80,6 +86,8 @@ def rejects_from_checked(rows: DataFrame, spec: TableSpec) -> DataFrame:
         spec.column_names[1:],
         F.when(F.col(REASON) == F.lit(first), F.col(f"_raw_{first}")),
     )
+    if DAMAGED_LINE in rows.columns:
+        bad_value = F.coalesce(DAMAGED_LINE, bad_value)
     return rows.where(F.col(REASON).isNotNull()).select(
         F.lit(spec.name).alias("table_name"),
         F.col(first).cast("string").alias("record_key"),

@@ -1,24 +1,29 @@
 """Incremental typed load of arriving deliveries with Structured Streaming.
 
-Deliveries (files of raw text rows) land in a folder.  A file stream reads
-each new file once; its source log in the checkpoint folder records which
-files were taken, so a restart resumes after the last committed batch and a
-file already loaded is never offered again under the same name.  Every
-micro-batch is converted with the same rules as the batch typed load and
-written with ``foreachBatch`` into a folder named by its batch id, replacing
-whatever a failed earlier attempt of that batch left: a retried batch gives
-the same rows once, so each delivered row lands exactly once.
+A delivery is a folder of files with raw text rows.  A file stream tells which
+files are new, however old their file times are, and its source log in the
+checkpoint folder lets a restart resume after the last committed batch.  When
+any file of a delivery arrives, ``foreachBatch`` loads the whole delivery with
+the rules of the batch typed load and replaces what it had loaded from that
+folder before.  So a retried batch, a delivery that arrives in parts, and one
+that is written again under new file names all give its rows exactly once.
 """
 
 from __future__ import annotations
 
+import hashlib
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dimflow.sources import typed_load
 from dimflow.spec import TableSpec
 
-BATCH_COLUMN = "load_batch"
+DELIVERY_COLUMN = "delivery"
+#: The stream passes over files that are older than the newest one by more than this.
+_ANY_AGE = "100000000d"
 
 
 def raw_schema(spec: TableSpec) -> StructType:
@@ -31,19 +36,21 @@ def start_load(spark: SparkSession, landing: str, spec: TableSpec, target: str,
 
     It stops by itself once every file present at start has been loaded.
     """
-    reader = (spark.readStream.schema(raw_schema(spec)).option("maxFileAge", "3650d")
+    reader = (spark.readStream.schema(raw_schema(spec)).option("maxFileAge", _ANY_AGE)
               .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    stream = reader.parquet(landing)
+    stream = reader.parquet(landing).select(F.col("_metadata.file_path").alias("file"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = typed_load.checked(batch, spec).persist()
-        good = rows.where(rows[typed_load.REASON].isNull()).select(*spec.column_names)
-        good.write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}={batch_id}")
-        typed_load.rejects_from_checked(rows, spec).write.mode("overwrite").parquet(
-            f"{quarantine}/{BATCH_COLUMN}={batch_id}")
-        rows.unpersist()
+        folders = batch.select(F.regexp_extract("file", r"^(.*)/[^/]*$", 1).alias("folder")).distinct()
+        for row in folders.collect():
+            raw = spark.read.schema(raw_schema(spec)).parquet(unquote(row.folder))
+            part = f"{DELIVERY_COLUMN}={hashlib.sha256(row.folder.encode()).hexdigest()}"
+            rows = typed_load.checked(raw, spec).persist()
+            typed_load.staged_from_checked(rows, spec).write.mode("overwrite").parquet(f"{target}/{part}")
+            typed_load.rejects_from_checked(rows, spec).write.mode("overwrite").parquet(f"{quarantine}/{part}")
+            rows.unpersist()
 
     return (stream.writeStream.foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint)
@@ -62,5 +69,5 @@ def run_load(spark: SparkSession, landing: str, spec: TableSpec, target: str, qu
 
 def read_loaded(spark: SparkSession, target: str, spec: TableSpec) -> DataFrame:
     """The staged rows loaded so far, typed as declared."""
-    df = spark.read.schema(f"{spec.ddl()}, {BATCH_COLUMN} bigint").parquet(target)
+    df = spark.read.schema(f"{spec.ddl()}, {DELIVERY_COLUMN} string").parquet(target)
     return df.select(*spec.column_names)

@@ -8,7 +8,7 @@ from dimflow.operators.keys import assign_keys
 from dimflow.operators.merge import merge_update
 from dimflow.sources import typed_load
 from dimflow.sources.csv_files import load_delivery, write_delivery
-from dimflow.spec import RATINGS, TableSpec, text
+from dimflow.spec import GENRE, RATINGS, TableSpec, text
 
 from raw_tables import write_raw
 
@@ -40,7 +40,7 @@ def test_csv_delivery_round_trip_keeps_empty_text_and_null(spark, tmp_path):
             ("x, y", 'say "hi"')]
     df = spark.createDataFrame(rows, "a string, b string")
     write_delivery(df, str(tmp_path / "notes"))
-    back = load_delivery(spark, str(tmp_path / "notes"), spec)
+    back = load_delivery(spark, str(tmp_path / "notes"), spec, multi_line=True)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
 
 
@@ -165,3 +165,13 @@ def test_report_year_filter_reaches_the_scan(spark, data_root, tmp_path):
     scan = reports.rating_bands(wh)._jdf.queryExecution().executedPlan().toString()
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "ReadSchema: struct<avg_rating:decimal(4,2),dim_movie_id:string>" in scan
+
+
+def test_csv_lines_with_a_wrong_number_of_fields_are_rejected(spark, tmp_path):
+    (tmp_path / "genre").mkdir()
+    (tmp_path / "genre" / "part.csv").write_text("movie_id,genre\ntt1,Drama\ntt2,Drama,EXTRA\ntt3\n")
+    raw = load_delivery(spark, str(tmp_path / "genre"), GENRE, keep_damaged=True)
+    assert [tuple(r) for r in typed_load.staged(raw, GENRE).collect()] == [("tt1", "Drama")]
+    assert sorted((r.column_name, r.bad_value) for r in typed_load.rejects(raw, GENRE).collect()) == [("(line)", "tt2,Drama,EXTRA"), ("(line)", "tt3")]
+    with pytest.raises(Exception, match="genre"):
+        typed_load.strict(raw, GENRE).count()

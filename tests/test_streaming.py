@@ -1,5 +1,6 @@
 """The incremental load gives every delivered row exactly once across restarts."""
 
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from dimflow.sources import typed_load
 from dimflow.sources.raw import read_raw
 from dimflow.spec import RATINGS
-from dimflow.streaming.incremental import BATCH_COLUMN, read_loaded, run_load
+from dimflow.streaming.incremental import DELIVERY_COLUMN, read_loaded, run_load
 
 
 def test_incremental_load_exactly_once(spark, data_root, tmp_path):
@@ -29,5 +30,23 @@ def test_incremental_load_exactly_once(spark, data_root, tmp_path):
     expected = Counter(map(tuple, typed_load.staged(raw, RATINGS).collect()))
     assert first < sum(expected.values())
     assert loaded == expected
-    rejected = Counter(map(tuple, spark.read.parquet(quarantine).drop(BATCH_COLUMN).collect()))
+    rejected = Counter(map(tuple, spark.read.parquet(quarantine).drop(DELIVERY_COLUMN).collect()))
     assert rejected == Counter(map(tuple, typed_load.rejects(raw, RATINGS).collect()))
+
+
+def test_old_and_rewritten_deliveries_load_once(spark, tmp_path):
+    row = lambda film: (film, "7.5", "100", "8")
+    deliver = lambda films, name: spark.createDataFrame(map(row, films), ", ".join(f"{c} string" for c in RATINGS.column_names)).repartition(2).write.mode("overwrite").parquet(f"{tmp_path}/in/{name}")
+    load = lambda: run_load(spark, f"{tmp_path}/in", RATINGS, f"{tmp_path}/out", f"{tmp_path}/bad", f"{tmp_path}/ckpt", files_per_batch=1)
+    loaded = lambda: sorted(r[0] for r in read_loaded(spark, f"{tmp_path}/out", RATINGS).collect())
+
+    deliver(["tt1", "tt2"], "first")
+    load()
+    deliver(["tt3"], "old")
+    for name in os.listdir(f"{tmp_path}/in/old"):
+        os.utime(f"{tmp_path}/in/old/{name}", (0, 0))
+    load()
+    assert loaded() == ["tt1", "tt2", "tt3"]
+    deliver(["tt1", "tt2"], "first")
+    load()
+    assert loaded() == ["tt1", "tt2", "tt3"]
