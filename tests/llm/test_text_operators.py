@@ -113,6 +113,14 @@ def test_rules_count_words_lines_and_repeats(spark):
     assert not found[3].base_failed and found[3].kept
 
 
+def test_rules_reject_long_texts_without_common_words(spark):
+    # Made-up texts: twenty with common words, and one of fragments.
+    texts = [" ".join(f"the n{i}x{k} of m{i}x{k} p{i}x{k} q{i}x{k}" for k in range(30)) for i in range(20)]
+    texts.append(" | ".join(f"part{k} item{k}" for k in range(60)))
+    table = spark.createDataFrame([(i, text, "en") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality_rules.judge(table).collect() if r.word_distance > quality_rules.MOST_WORD_DISTANCE and not r.kept} == {20}
+
+
 def test_toxic_words_are_learned_and_located(spark):
     # Invented mild insults stand for toxic wording.
     texts = [" ".join(prose(i, 30)) + (". You are a zounderkite. " if i % 4 == 0 else ". ") + " ".join(prose(i + 999, 9)) for i in range(400)]
