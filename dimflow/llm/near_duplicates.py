@@ -10,7 +10,10 @@ order of time and only until all registers are filled, so that the cost of a
 signature hardly depends on the number of registers.
 
 Documents that agree in a whole band of registers are candidates; links are
-decided by the exact overlap of their multisets.
+decided by the exact overlap of their multisets.  That joins most groups at
+little cost.  Every link between documents still apart is then found by a
+prefix filter: two multisets that overlap enough share one of their rarest
+elements, so only documents that do are compared, and none of those is left out.
 """
 
 from __future__ import annotations
@@ -34,8 +37,14 @@ SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 20, 5
 #: Of 100 registers, two texts of similarity 0.8 agree in fewer than this once in 50,000 times.
 LEAST_EQUAL = 62
-#: Texts of a large bucket that those in other classes are compared with.
+#: Texts of a large bucket that those in other classes are compared with before the exact search.
 LEADERS = 8
+#: Texts, and their most frequent elements, from which the order of rarity is taken.  Any order finds all links.
+SAMPLED_TEXTS, FREQUENT_ELEMENTS = 20_000, 100_000
+#: Texts with the same rare element that are paired one by one; more are compared in cells of so many texts a side.
+CROWDED, CELL_TEXTS = 16, 512
+#: Elements compared at once within a cell.
+CELL_ELEMENTS = 8192
 
 _SPACES = byte_flags(WHITE_SPACE)
 _TO_UNIT = 2.0**-53
@@ -56,6 +65,49 @@ def _counted(shingles: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.nda
     return shingles[at], rows[at], np.diff(np.append(at, len(rows)))
 
 
+def _elements(shingles: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every shingle with a number of its own for each repeat, so that multisets can be compared as sets."""
+    shingles, rows, counts = _counted(shingles, rows)
+    repeat = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    elements = np.repeat(shingles, counts)
+    numbered = mix(elements + repeat.astype(np.uint64) * np.uint64(0xA0761D6478BD642F))
+    return np.where(repeat > 0, numbered, elements), np.repeat(rows, counts)
+
+
+def _needed(size: np.ndarray, similarity: float) -> np.ndarray:
+    """Elements that a multiset of this size shares at least with any that is similar enough."""
+    return np.maximum(1, np.ceil(similarity * size - 1e-9)).astype(np.int64)
+
+
+def _rarest(elements: np.ndarray, rows: np.ndarray, sizes: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest elements of each row, rarest first, one of which is shared with every similar multiset."""
+    known, counts = frequent
+    place = np.minimum(np.searchsorted(known, elements), max(0, len(known) - 1))
+    count = np.where(known[place] == elements, counts[place], 0) if len(known) else np.zeros(len(elements), np.int64)
+    order = np.lexsort((elements, count, rows))
+    position = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
+    kept = position <= (sizes - _needed(sizes, similarity))[rows]
+    return elements[order][kept], np.bincount(rows[kept], minlength=len(sizes))
+
+
+def _frequent_elements(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Elements that several texts of a sample have, sorted, with their counts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, flat, bounds in text_slices(batch, "text"):
+                elements, _ = _elements(*text_shingles(flat, bounds))
+                yield pa.RecordBatch.from_arrays([pa.array(elements.view(np.int64))], names=["element"])
+
+    share = max(1, rows.count() // SAMPLED_TEXTS)
+    sample = rows.where(F.pmod(F.xxhash64("digest"), F.lit(share)) == 0).select("text")
+    counts = sample.mapInArrow(run, "element long").groupBy("element").count().where("count > 2")
+    found = counts.orderBy(F.desc("count"), "element").limit(FREQUENT_ELEMENTS).toArrow()
+    elements = found["element"].to_numpy().view(np.uint64)
+    order = np.argsort(elements)
+    return elements[order], found["count"].to_numpy()[order]
+
+
 def _uniform(seeds: np.ndarray) -> np.ndarray:
     """Numbers in (0, 1], the same for the same seed everywhere."""
     return ((seeds >> np.uint64(11)).astype(np.float64) + 1) * _TO_UNIT
@@ -104,9 +156,15 @@ def _band_keys(signature: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _fingerprints(rows: DataFrame) -> DataFrame:
-    """``id``, ``digest``, band keys and a byte of every register for each text in ``id``, ``digest``, ``text``."""
-    lists = [T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("sketch", T.ArrayType(T.ByteType()))]
+def _fingerprints(rows: DataFrame, similarity: float) -> DataFrame:
+    """For each text in ``id``, ``digest``, ``text``: band keys, a byte of every register, rarest elements and number of elements."""
+    lists = [
+        T.StructField("bands", T.ArrayType(T.LongType())),
+        T.StructField("sketch", T.ArrayType(T.ByteType())),
+        T.StructField("rarest", T.ArrayType(T.LongType())),
+        T.StructField("size", T.LongType()),
+    ]
+    frequent = _frequent_elements(rows)
     schema = T.StructType([rows.schema["id"], rows.schema["digest"], *lists])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,6 +177,10 @@ def _fingerprints(rows: DataFrame) -> DataFrame:
                 for values in (_band_keys(signature), mix(signature.view(np.uint64)).astype(np.uint8).view(np.int8)):
                     ends = np.append(0, np.cumsum(has_words * values.shape[1])).astype(np.int32)
                     lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(values[has_words].reshape(-1))))
+                sizes = np.bincount(owners, minlength=part.num_rows)
+                rarest, counts = _rarest(*_elements(shingles, owners), sizes, frequent, similarity)
+                ends = np.append(0, np.cumsum(counts)).astype(np.int32)
+                lists += [pa.ListArray.from_arrays(pa.array(ends), pa.array(rarest.view(np.int64))), pa.array(sizes, pa.int64())]
                 yield pa.RecordBatch.from_arrays([part.column("id"), part.column("digest"), *lists], names=schema.names)
 
     return rows.mapInArrow(run, schema)
@@ -188,16 +250,108 @@ def _candidates(buckets: DataFrame, leaders: int) -> DataFrame:
     return met.select(F.least("id", "head.id").alias("u"), F.greatest("id", "head.id").alias("v")).distinct()
 
 
+def _overlaps(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """Number of shared elements for each pair of a left and a right row."""
+    shared = np.intersect1d(left[0], right[0])
+    sides = []
+    for elements, rows in (left, right):
+        at = np.minimum(np.searchsorted(shared, elements), max(0, len(shared) - 1))
+        known = shared[at] == elements if len(shared) else np.zeros(len(elements), bool)
+        order = np.argsort(at[known], kind="stable")
+        sides.append((at[known][order], rows[known][order]))
+    total = np.zeros(shape, np.float32)
+    for low in range(0, len(shared), CELL_ELEMENTS):
+        flags = []
+        for (at, rows), n in zip(sides, shape):
+            a, b = np.searchsorted(at, [low, low + CELL_ELEMENTS])
+            flag = np.zeros((n, min(CELL_ELEMENTS, len(shared) - low)), np.float32)
+            flag[rows[a:b], at[a:b] - low] = 1
+            flags.append(flag)
+        total += flags[0] @ flags[1].T
+    return total
+
+
+def _cell_links(cells: DataFrame, similarity: float) -> DataFrame:
+    """Links ``u``, ``v`` in cells of texts of two chunks: one for each two classes that have any."""
+    schema = T.StructType([T.StructField("u", cells.schema["id"].dataType), T.StructField("v", cells.schema["id"].dataType)])
+
+    def run(cell: pa.Table) -> pa.Table:
+        batch = cell.combine_chunks().to_batches()[0]
+        elements, rows, done = [], [], 0
+        for part, flat, bounds in text_slices(batch, "text"):
+            own, owners = _elements(*text_shingles(flat, bounds))
+            elements.append(own)
+            rows.append(owners + done)
+            done += part.num_rows
+        elements, rows = np.concatenate(elements), np.concatenate(rows)
+        sizes = np.bincount(rows, minlength=done)
+        chunk = batch.column("chunk").to_numpy()
+        classes = batch.column("class").dictionary_encode().indices.to_numpy()
+        sides = [np.flatnonzero(chunk == batch.column(name)[0].as_py()) for name in ("low", "high")]
+        parts = []
+        for members in sides:
+            at = np.full(done, -1)
+            at[members] = np.arange(len(members))
+            inside = at[rows] >= 0
+            parts.append((elements[inside], at[rows[inside]]))
+        shared = _overlaps(*parts, (len(sides[0]), len(sides[1]))).astype(np.float64)
+        united = sizes[sides[0]][:, None] + sizes[sides[1]][None, :] - shared
+        i, j = np.nonzero((shared / np.maximum(united, 1) >= similarity) & (classes[sides[0]][:, None] != classes[sides[1]][None, :]))
+        i, j = sides[0][i], sides[1][j]
+        _, first = np.unique(classes[i].astype(np.int64) * (done + 1) + classes[j], return_index=True)
+        ids = batch.column("id")
+        return pa.table([ids.take(pa.array(i[first])), ids.take(pa.array(j[first]))], names=["u", "v"])
+
+    return cells.groupBy("group", "low", "high").applyInArrow(run, schema)
+
+
+def _remaining_links(texts: DataFrame, prints: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Links ``u``, ``v`` that join all classes with texts of at least the given similarity.
+
+    Such texts share one of their rarest elements.  Where few texts have an
+    element, each two of them are a pair, unless too few elements are left after
+    it.  Crowded elements that occur in the same texts form one group, so that
+    its texts are compared once and not again for each element.
+    """
+    entries = prints.select("id", "size", F.posexplode("rarest").alias("at", "element"))
+    repeated = entries.groupBy("element").agg(F.count("*").alias("n")).where("n > 1")
+    entries = entries.join(repeated, "element").join(classes, F.col("id") == F.col("node"), "left")
+    entries = entries.select("id", "size", "at", "element", "n", F.coalesce("component", "id").alias("class")).checkpoint()
+    mixed = entries.groupBy("element").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b").select("element")
+    entries = entries.join(mixed, "element").checkpoint()
+
+    few = entries.where(F.col("n") <= CROWDED)
+    side = lambda name: few.select("element", *(F.col(c).alias(f"{c}_{name}") for c in ("id", "class", "size", "at")))
+    left = F.least(F.col("size_u") - F.col("at_u"), F.col("size_v") - F.col("at_v"))
+    enough = left >= (F.col("size_u") + F.col("size_v")) * (similarity / (1 + similarity)) - 1e-6
+    pairs = side("u").join(side("v"), "element").where("id_u < id_v AND class_u != class_v").where(enough)
+    pairs = pairs.select(F.col("id_u").alias("u"), F.col("id_v").alias("v")).distinct().checkpoint()
+
+    many = entries.where(F.col("n") > CROWDED).select("id", "class", "element")
+    lowest = many.groupBy("id").agg(F.min("element").alias("u"))
+    groups = components(many.join(lowest, "id").select("u", F.col("element").alias("v")))
+    members = lowest.join(groups, F.col("u") == F.col("node"), "left").select("id", F.coalesce("component", "u").alias("group"))
+    members = members.join(many.select("id", "class").distinct(), "id").checkpoint()
+    chunks = members.groupBy("group").agg(F.ceil(F.count("*") / CELL_TEXTS).alias("chunks"))
+    members = members.join(F.broadcast(chunks), "group").withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")))
+
+    wanted = pairs.select(F.explode(F.array("u", "v")).alias("id")).unionByName(members.select("id")).distinct().checkpoint()
+    texts = texts.join(broadcast_if_small(wanted), "id").checkpoint()
+    cells = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))).join(texts, "id")
+    cells = cells.select("group", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "chunk", "id", "class", "text")
+    return _verified(_with_texts(pairs, texts), similarity).select("u", "v").unionByName(_cell_links(cells, similarity))
+
+
 def _linked_classes(texts: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
     """``node`` and ``component`` of all texts that are linked to another one.
 
     Texts that share a bucket are candidates.  One leader joins nearly all of a
     large group at a cost in proportion to its size.  Texts that are still in
     different classes are then compared with each other or, in a large bucket,
-    with several leaders.  A text shares some seven buckets with each text that
-    it is linked to, so it stays apart only if it is linked to very few of a
-    large group.
+    with several leaders.  What is linked to few texts of a large group may
+    still be apart; the search by rarest elements joins it.
     """
+    all_texts = texts
     start = sketches.select("id", F.explode("bands").alias("bucket"))
     shared = start.groupBy("bucket").count().where("count > 1").select("bucket")
     start = start.join(shared, "bucket").checkpoint()
@@ -208,7 +362,8 @@ def _linked_classes(texts: DataFrame, sketches: DataFrame, similarity: float) ->
     joined = start.join(components(first), F.col("id") == F.col("node"), "left")
     buckets = joined.select("id", "bucket", F.coalesce("component", "id").alias("class"))
     second = _verified(_with_texts(_likely(_candidates(buckets, LEADERS), sketches), texts), similarity)
-    return components(first.unionByName(second.select("u", "v")))
+    links = first.unionByName(second.select("u", "v")).checkpoint()
+    return components(links.unionByName(_remaining_links(all_texts, sketches, components(links), similarity)))
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -225,12 +380,13 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
     rows = docs.where(F.col(f"`{id_column}`").isNotNull()).select(
         F.col(f"`{id_column}`").alias("id"), F.unhex(F.md5(content.cast("binary"))).alias("digest"), content.alias("text")
     )
-    prints = _fingerprints(rows).checkpoint()
-    distinct = prints.groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")).checkpoint()
+    prints = _fingerprints(rows, similarity).checkpoint()
+    lists = ("bands", "sketch", "rarest", "size")
+    distinct = prints.groupBy("digest").agg(F.min("id").alias("id"), *(F.first(name).alias(name) for name in lists)).checkpoint()
     members = prints.select("id", "digest").join(distinct.select("digest", F.col("id").alias("representative")), "digest")
     members = members.groupBy("id").agg(F.min("representative").alias("representative"))
 
-    classes = _linked_classes(rows.select("id", "text"), distinct.select("id", "bands", "sketch"), similarity)
+    classes = _linked_classes(rows.select("id", "text"), distinct.drop("digest"), similarity)
     known = members.join(classes, members["representative"] == classes["node"], "left")
     return known.select(F.col("id").alias(id_column), F.coalesce("component", "representative").alias("class_id"), "representative")
 

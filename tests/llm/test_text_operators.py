@@ -78,6 +78,18 @@ def test_near_duplicates_form_classes(docs):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 3, *range(5, len(TEXTS))]
 
 
+def test_texts_linked_to_few_of_a_large_group_join_them(spark):
+    # Made-up words: 500 variants of one text, all too far apart to be linked, and two that are linked with each other only.
+    def variant(name, slots):
+        return " ".join(f"{name}x{k}" if k % 5 == 4 and k // 5 in slots else f"w{k}" for k in range(394))
+
+    curves = [[13 * x + (k % 13 + k // 13 % 13 * x + k // 169 * x * x) % 13 for x in range(6)] for k in range(500)]
+    texts = [variant(f"v{k}", slots) for k, slots in enumerate(curves)] + [variant("left", range(4)), variant("right", range(13, 17))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(table).collect()}
+    assert found == {k: min(k, 500) for k in range(502)}
+
+
 def test_signatures_agree_as_often_as_multisets_overlap():
     left, right = np.arange(300, dtype=np.uint64), np.arange(60, 360, dtype=np.uint64)
     left, right = np.append(left, np.repeat(left[100:150], 3)), np.append(right, np.repeat(right[40:90], 3))
