@@ -22,7 +22,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -203,63 +204,55 @@ class Vocabulary:
         return self.data[source + np.arange(int(ends[-1]))].tobytes()
 
 
-def load_vocabulary(spark: SparkSession, path: str) -> list[str]:
-    """Lines of a rank file (base64 token, rank), read by Spark from any store it knows.
+def load_vocabulary(path: str) -> list[str]:
+    """Lines of a rank file (base64 token, rank), read on the driver; ``path`` needs to exist there only.
 
     A vocabulary has a fixed size (some 50,000 lines), whatever the corpus.
     """
-    return [row.value for row in spark.read.text(path).collect()]
+    with open(path, encoding="ascii") as file:
+        return file.read().splitlines()
 
 
 _VOCABULARIES: dict[int, Vocabulary] = {}
 
 
-def _vocabulary(shared) -> Vocabulary:
+def _vocabulary(shared: Broadcast) -> Vocabulary:
     """One vocabulary, and one cache of pieces, for all tasks of a Python worker."""
-    if shared.id not in _VOCABULARIES:
+    key = hash(tuple(shared.value))
+    if key not in _VOCABULARIES:
         _VOCABULARIES.clear()
-        _VOCABULARIES[shared.id] = Vocabulary(shared.value)
-    return _VOCABULARIES[shared.id]
+        _VOCABULARIES[key] = Vocabulary(shared.value)
+    return _VOCABULARIES[key]
 
 
-class _Shared:
-    """A broadcast value with a stable identity in the workers."""
-
-    def __init__(self, spark: SparkSession, lines: list[str]):
-        self._broadcast = spark.sparkContext.broadcast(lines)
-        self.id = hash((len(lines), lines[0], lines[-1]))
-
-    @property
-    def value(self) -> list[str]:
-        return self._broadcast.value
-
-
-def encode(docs: DataFrame, vocabulary: list[str], text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: list[str], text: str = "text", keep: list[str] | None = None, with_decoded: bool = False) -> DataFrame:
     """Encode every text whole and keep what decoding needs.
 
     Returns the columns in ``keep`` (all but the text, if not given) with
     ``n_tokens``, ``token_ids`` (packed little-endian unsigned 32-bit integers)
     and ``token_ends`` (packed like them: the byte where each token ends).  A
-    null or empty text has no tokens.  Columns of those three names are replaced.
+    null or empty text has no tokens.  ``with_decoded`` decodes the tokens in the
+    same pass, and gives ``decoded``, the bytes of the text, in place of
+    ``token_ends``.  Columns of the names added are replaced.
     """
-    added = ("n_tokens", "token_ids", "token_ends")
+    added = ("n_tokens", "token_ids", "decoded" if with_decoded else "token_ends")
     keep = [c for c in (docs.columns if keep is None else keep) if c not in added and (keep or c != text)]
     rows = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text}`").alias("__text"))
     schema = T.StructType(
         [rows.schema[c] for c in keep]
-        + [T.StructField("n_tokens", T.LongType()), T.StructField("token_ids", T.BinaryType()), T.StructField("token_ends", T.BinaryType())]
+        + [T.StructField("n_tokens", T.LongType()), T.StructField("token_ids", T.BinaryType()), T.StructField(added[2], T.BinaryType())]
     )
-    shared = _Shared(docs.sparkSession, vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _vocabulary(shared)
         for batch in batches:
             for part, _, _ in text_slices(batch, len(keep)):
                 packed = own.encode([t or "" for t in part.column(len(keep)).to_pylist()])
-                ends = [own.token_ends(p).astype("<u4").tobytes() for p in packed]
+                last = [own.decode(p, own.token_ends(p)) if with_decoded else own.token_ends(p).astype("<u4").tobytes() for p in packed]
                 counts = pa.array([len(p) // 4 for p in packed], pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(i) for i in range(len(keep))), counts, pa.array(packed, pa.binary()), pa.array(ends, pa.binary())],
+                    [*(part.column(i) for i in range(len(keep))), counts, pa.array(packed, pa.binary()), pa.array(last, pa.binary())],
                     names=[*keep, *added],
                 )
 
@@ -270,7 +263,7 @@ def decode(tokens: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Replace ``token_ids`` and ``token_ends`` by ``decoded``, the text's bytes."""
     keep = [c for c in tokens.columns if c not in ("decoded", "token_ends")]
     schema = T.StructType([tokens.schema[c] for c in keep] + [T.StructField("decoded", T.BinaryType())])
-    shared = _Shared(tokens.sparkSession, vocabulary)
+    shared = tokens.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _vocabulary(shared)

@@ -9,13 +9,14 @@ from __future__ import annotations
 import os
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.llm import byte_pair, decontamination, license_scan, near_duplicates, page_text, quality_model, quality_rules, repeated_text, toxicity, warc
+from dimflow.llm import byte_pair, decontamination, license_scan, near_duplicates, page_text, quality_model, quality_rules, repeated_text, sentence_pieces, toxicity, warc, word_loops
 from dimflow.session import work_dir
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 LEAST_QUALITY = 0.5
 
 
@@ -23,8 +24,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def vocabulary(spark: SparkSession) -> list[str]:
-    return byte_pair.load_vocabulary(spark, f"file://{os.environ['TOKENIZER_DIR']}/{VOCABULARY}")
+def vocabulary() -> list[str]:
+    return byte_pair.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +55,8 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again, and give the digests of both."""
-    lines = vocabulary(spark)
-    tokens = byte_pair.encode(_table(spark, data_dir, "documents"), lines, keep=["doc_id"])
-    decoded = byte_pair.decode(tokens, lines)
-    return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    tokens = byte_pair.encode(_table(spark, data_dir, "documents"), vocabulary(), keep=["doc_id"], with_decoded=True)
+    return tokens.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +87,28 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents."""
     return license_scan.find_licenses(_table(spark, data_dir, "documents"))
+
+
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document into sentence pieces, decode them again, and give the digests of both."""
+    model = sentence_pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    tokens = sentence_pieces.encode(_table(spark, data_dir, "documents"), model, keep=["doc_id"], with_decoded=True)
+    ids = F.array_join(F.col("piece_ids").cast("array<string>"), " ")
+    return tokens.select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def loop_digests(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs of words, the one with the most periods, and what is left without their repeats."""
+    found = word_loops.find_runs(docs, keep=["doc_id"])
+
+    def more_periods(a: Column, b: Column) -> Column:
+        ahead = b.length * a.period - a.length * b.period
+        return F.coalesce(*(F.when(x != 0, F.signum(x).cast("int")) for x in (ahead, a.start - b.start, a.period - b.period)), F.lit(0))
+
+    best = F.get(F.array_sort("runs", more_periods), F.lit(0))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start.cast("string"), r.length.cast("string"), r.period.cast("string")), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.floor(F.lit(1000) * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

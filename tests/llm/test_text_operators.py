@@ -106,7 +106,7 @@ def test_benchmark_items_are_found_in_long_documents(spark, docs):
 
 def test_tokens_equal_those_of_the_public_library(spark, docs):
     path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
-    lines = byte_pair.load_vocabulary(spark, f"file://{path}")
+    lines = byte_pair.load_vocabulary(path)
     public = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(r) for t, r in map(str.split, lines)}, special_tokens={})
     rows = byte_pair.decode(byte_pair.encode(docs, lines), lines).collect()
     assert len(rows) == len(TEXTS)
@@ -114,6 +114,8 @@ def test_tokens_equal_those_of_the_public_library(spark, docs):
         text = TEXTS[row.doc_id] or ""
         assert np.frombuffer(row.token_ids, "<u4").tolist() == public.encode_ordinary(text)
         assert bytes(row.decoded) == text.encode()
+    at_once = byte_pair.encode(docs, lines, with_decoded=True).collect()
+    assert [(r.doc_id, r.token_ids, r.decoded) for r in at_once] == [(r.doc_id, r.token_ids, r.decoded) for r in rows]
 
 
 def test_rules_count_words_lines_and_repeats(spark):
