@@ -38,7 +38,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace every text by its tokens."""
-    return byte_pair.encode(docs, jobs.vocabulary(spark))
+    return byte_pair.encode(docs, jobs.vocabulary())
 
 
 STAGES = [
