@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.operators.merge import merge_update
-from dimflow.plans import audits, checks, jobs, reports
+from dimflow.plans import audits, checks, deliveries, history, jobs, reports, versions
 from dimflow.plans.warehouse import Warehouse
 from dimflow.session import work_dir
 from dimflow.sources.csv_files import load_delivery, write_delivery
@@ -161,23 +160,78 @@ def film_countries_bridge(spark, raw_dir):
     return _wh(spark, raw_dir).film_countries_bridge
 
 
+def _merge_token_keys(spark: SparkSession, raw_dir: str, column: str) -> DataFrame:
+    base = work_dir(spark, "merge_token_keys")
+    _wh(spark, raw_dir).dim_movie.write.parquet(f"{base}/dim_movie")
+    versions.publish(spark, base, {"dim_movie": f"{base}/dim_movie"})
+    return jobs.merge_token_keys(spark, raw_dir, base, column)
+
+
 def merge_token_languages(spark, raw_dir):
-    """dim_movie with language keys of matched films replaced by whole-member matches."""
-    wh = _wh(spark, raw_dir)
-    source = wh.language_map_token.withColumnRenamed("movie_id", "id")
-    return merge_update(wh.dim_movie, source, "id", {"language_ids": "language_ids"})
+    """Publish dim_movie, then replace the language keys of matched films by whole-member matches."""
+    return _merge_token_keys(spark, raw_dir, "language_ids")
+
+
+def merge_token_countries(spark, raw_dir):
+    """Publish dim_movie, then replace the country keys of matched films by whole-member matches."""
+    return _merge_token_keys(spark, raw_dir, "country_ids")
 
 
 def build_warehouse(spark, raw_dir):
     return jobs.build_warehouse(spark, raw_dir, jobs.default_base(spark, raw_dir))
 
 
-def run_reports(spark, raw_dir):
-    """Run the six reports on the published warehouse of ``raw_dir``, building it first if needed."""
+def _built(spark: SparkSession, raw_dir: str) -> str:
+    """The folder of the published warehouse of ``raw_dir``, built first if needed."""
     base = jobs.default_base(spark, raw_dir)
     if jobs.published(spark, base) is None:
         jobs.build_warehouse(spark, raw_dir, base)
-    return jobs.run_reports(spark, base)
+    return base
+
+
+def run_reports(spark, raw_dir):
+    """Run the six reports on the published warehouse of ``raw_dir``."""
+    return jobs.run_reports(spark, _built(spark, raw_dir))
+
+
+def strict_build(spark, raw_dir):
+    """Build only if every check passes; returns the checks that failed, so no rows if the tables were written."""
+    failures = []
+    try:
+        jobs.build_warehouse(spark, raw_dir, work_dir(spark, "strict_build"), strict=True)
+    except checks.FailedChecks as error:
+        failures = error.failures
+    return spark.createDataFrame(failures, "check_name string, table_name string, failing_rows bigint")
+
+
+# -- later deliveries ---------------------------------------------------------------
+
+
+def _delivery(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{raw_dir.rstrip('/')}/delivery_lines.parquet")
+
+
+def load_csv_delivery(spark, raw_dir):
+    """Load the next delivery's lines as six staged tables, and keep damaged lines apart."""
+    records = deliveries.load_lines(_delivery(spark, raw_dir), work_dir(spark, "csv_delivery"))
+    return records.select("line_id", "table_name", "field_values", "reject_reason")
+
+
+def refresh_warehouse(spark, raw_dir):
+    """Apply the next delivery to a branch of the published warehouse; returns the new fact's rows."""
+    branch = work_dir(spark, "refreshed_warehouse")
+    versions.publish(spark, branch, jobs.published(spark, _built(spark, raw_dir)).paths)
+    refreshed = deliveries.refresh(spark, branch, _delivery(spark, raw_dir), raw_dir)
+    return refreshed.read(spark, "fact_ratings").drop("fact_ratings_id")
+
+
+def report_history(spark, raw_dir):
+    """Report on the published warehouse, then on a fresh build that includes the next delivery; both runs stay."""
+    base = work_dir(spark, "report_history")
+    history.add_run(spark, base, jobs.published(spark, _built(spark, raw_dir)))
+    deliveries.build_with(spark, base, _delivery(spark, raw_dir), raw_dir)
+    history.add_run(spark, base, jobs.published(spark, base))
+    return history.read_history(spark, base)
 
 
 # -- reports ----------------------------------------------------------------------

@@ -48,8 +48,14 @@ def assign_keys(df: DataFrame, key: str, order_by: list[str | Column], start: in
     return keyed.select(key, *df.columns)
 
 
-def build_dictionary(values: DataFrame, value_col: str, key: str, name: str) -> DataFrame:
-    """Keyed dictionary of the distinct non-NULL values, keys in binary value order."""
+def build_dictionary(values: DataFrame, value_col: str, key: str, name: str, known: DataFrame | None = None) -> DataFrame:
+    """Keyed dictionary of the distinct non-NULL values, keys in binary value order.
+
+    Members of an earlier dictionary, ``known``, keep their keys even if no
+    value uses them any more; new ones follow its highest key.
+    """
+    if known is not None:
+        return known.select(key, name).unionByName(append_to_dictionary(known, values, value_col, key, name))
     members = values.select(F.col(value_col).alias(name)).where(F.col(name).isNotNull()).distinct()
     return assign_keys(members, key, [name])
 

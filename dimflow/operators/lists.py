@@ -24,10 +24,10 @@ from dimflow.operators.keys import build_dictionary
 from dimflow.session import checkpoint_root
 
 
-def list_dictionary(rows: DataFrame, text_col: str, key: str, name: str, sep: str = ",") -> DataFrame:
-    """Distinct trimmed members of every list text, keyed 1.. in binary order."""
+def list_dictionary(rows: DataFrame, text_col: str, key: str, name: str, sep: str = ",", known: DataFrame | None = None) -> DataFrame:
+    """Distinct trimmed members of every list text, keyed as in ``build_dictionary``."""
     members = rows.select(F.explode(split_members(F.col(text_col), sep)).alias("_m"))
-    return build_dictionary(members, "_m", key, name)
+    return build_dictionary(members, "_m", key, name, known)
 
 
 def substring_map(rows: DataFrame, id_col: str, text_col: str, dim: DataFrame, key: str, name: str,

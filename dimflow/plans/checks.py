@@ -2,8 +2,9 @@
 
 The staging tables and the warehouse declare primary keys, unique columns,
 references, NOT NULL dictionary names and text lengths.  Parquet enforces
-none of them, so each is a query that returns its violations; the strict
-build stops on NOT NULL and length violations and reports the rest.
+none of them, so each is a query that returns its violations.  A strict build
+stops on rows that do not convert (a text that is too long is one) and on
+missing dictionary names; repeated keys and orphans do not stop it.
 """
 
 from __future__ import annotations
@@ -79,8 +80,27 @@ def validate_inputs(wh) -> DataFrame:
     return union_all([typed_load.load_summary(wh.raw(t.name), t) for t in FILM_TABLES])
 
 
-def require_clean(check: DataFrame, count_col: str, what: str) -> None:
-    """Stop a strict build when ``check`` reports any positive ``count_col``."""
-    bad = check.where(F.col(count_col) > 0).limit(5).collect()
-    if bad:
-        raise ValueError(f"{what} violated: {[r.asDict() for r in bad]}")
+class FailedChecks(ValueError):
+    """Raised by a strict build; ``failures`` holds (check, table, failing rows) of every failed check."""
+
+    def __init__(self, failures: list[tuple[str, str, int]]):
+        self.failures = failures
+        super().__init__("checks failed: " + "; ".join(f"{check} of {table}: {rows} rows" for check, table, rows in failures))
+
+
+def failed_checks(wh) -> list[tuple[str, str, int]]:
+    """Every failed check of a strict build: (check, table, failing rows).
+
+    ``typed_load`` counts raw rows that do not convert, per input file, and
+    ``not_null`` the rows without a name for the genre and category dictionaries.
+    """
+    loads = validate_inputs(wh).select(F.lit("typed_load"), "table_name", "rows_rejected")
+    names = check_not_null(wh).select(F.lit("not_null"), "table_name", "null_rows")
+    return [tuple(row) for row in loads.union(names).collect() if row[2]]  # one row for each of eight checks
+
+
+def require_clean(wh) -> None:
+    """Finish all checks, and raise ``FailedChecks`` if any has failed."""
+    failures = failed_checks(wh)
+    if failures:
+        raise FailedChecks(failures)

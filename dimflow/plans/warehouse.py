@@ -45,13 +45,16 @@ DIRECTOR = "Director"
 
 class Warehouse:
     def __init__(self, spark: SparkSession, raw_dir: str | None = None,
-                 staged: dict[str, DataFrame] | None = None, raw_format: str = "parquet"):
+                 staged: dict[str, DataFrame] | None = None, raw_format: str = "parquet",
+                 known: dict[str, DataFrame] | None = None):
         """``raw_format`` is ``parquet`` (one ``<table>.parquet`` per input) or
-        ``csv`` (one CSV delivery folder ``<table>`` per input, bound by position)."""
+        ``csv`` (one CSV delivery folder ``<table>`` per input, bound by position).
+        ``known`` holds dictionaries of an earlier build whose keys stay valid."""
         self.spark = spark
         self.raw_dir = raw_dir
         self.raw_format = raw_format
         self._staged = dict(staged or {})
+        self._known = dict(known or {})
 
     # -- raw and staged -------------------------------------------------
     def raw(self, name: str) -> DataFrame:
@@ -83,22 +86,26 @@ class Warehouse:
 
     @cached_property
     def dim_genre(self) -> DataFrame:
-        return build_dictionary(self.stage("genre"), "genre", "id_genre", "genre_name")
+        return build_dictionary(self.stage("genre"), "genre", "id_genre", "genre_name",
+                                self._known.get("dim_genre"))
 
     @cached_property
     def dim_category(self) -> DataFrame:
         # The category set of the credits, read without de-duplicating the credits.
         roles = self.stage("role_mapping").select("category")
         directors = self.stage("director_mapping").select(F.lit(DIRECTOR).alias("category")).limit(1)
-        return build_dictionary(roles.unionByName(directors), "category", "id_dim_category", "category")
+        return build_dictionary(roles.unionByName(directors), "category", "id_dim_category", "category",
+                                self._known.get("dim_category"))
 
     @cached_property
     def dim_languages(self) -> DataFrame:
-        return list_dictionary(self.stage("movie"), "languages", "id_language", "language_name")
+        return list_dictionary(self.stage("movie"), "languages", "id_language", "language_name",
+                               known=self._known.get("dim_languages"))
 
     @cached_property
     def dim_countries(self) -> DataFrame:
-        return list_dictionary(self.stage("movie"), "country", "id_country", "country_name")
+        return list_dictionary(self.stage("movie"), "country", "id_country", "country_name",
+                               known=self._known.get("dim_countries"))
 
     # -- list maps -------------------------------------------------------
     @cached_property

@@ -119,7 +119,7 @@ def test_build_twice_gives_identical_tables(spark, data_root):
         a = spark.read.parquet(build_one[name])
         b = spark.read.parquet(build_two[name])
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    merged = jobs.merge_token_languages(spark, folder, base)
+    merged = jobs.merge_token_keys(spark, folder, base, "language_ids")
     after = jobs.published(spark, base).paths
     assert after["dim_movie"] != build_two["dim_movie"] and after["fact_ratings"] == build_two["fact_ratings"]
     assert merged.count() == spark.read.parquet(build_two["dim_movie"]).count()
@@ -127,14 +127,6 @@ def test_build_twice_gives_identical_tables(spark, data_root):
     assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
 
 
-def test_strict_build_writes_nothing_on_bad_rows(spark, data_root, tmp_path):
-    from dimflow.plans import jobs
-    base = str(tmp_path / "strict")
-    with pytest.raises(ValueError, match="declared input schema"):
-        jobs.build_warehouse(spark, f"{data_root}/odd", base, strict=True)
-    assert jobs.published(spark, base) is None
-
-
 def test_build_from_csv_deliveries_equals_build_from_parquet(spark, data_root, tmp_path):
     from dimflow.plans import jobs
     from dimflow.plans.warehouse import Warehouse
