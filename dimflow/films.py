@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.plans import audits, checks, deliveries, history, jobs, reports, versions
+from dimflow.plans import audits, checks, cube, deliveries, history, jobs, reports, teams, versions
 from dimflow.plans.warehouse import Warehouse
 from dimflow.session import work_dir
 from dimflow.sources.csv_files import load_delivery, write_delivery
@@ -368,5 +368,22 @@ def fact_fanout_by_film(spark, raw_dir):
     return audits.fact_fanout_by_film(_wh(spark, raw_dir))
 
 
+def recurring_teams(spark, raw_dir):
+    return teams.recurring_teams(_wh(spark, raw_dir))
+
+
+def collaboration_distance(spark, raw_dir):
+    return teams.collaboration_distance(_wh(spark, raw_dir))
+
+
+def ratings_cube(spark, raw_dir):
+    return cube.ratings_cube(_wh(spark, raw_dir))
+
+
+def delivery_changes(spark, raw_dir):
+    """What the next delivery would change, value by value; nothing is written."""
+    return deliveries.changes(_wh(spark, raw_dir), _delivery(spark, raw_dir))
+
+
 def namesake_groups(spark, raw_dir):
     return audits.namesake_groups(_wh(spark, raw_dir))

@@ -20,12 +20,17 @@ from dimflow.spec import TableSpec
 # Possessive, so that a long field cannot make the match step back.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"(?=,|\z)|(?!")[^,]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_NO_BARE_QUOTE = r'\A(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)(?:,(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+))*+\z'
 
 BROKEN_QUOTES, WRONG_FIELD_COUNT, BAD_VALUE = "quoting", "field count", "value"
 
 
-def split_line(line: Column) -> Column:
-    """The fields of a line as an array of text; NULL if an enclosed field is broken."""
+def split_line(line: Column, bare_quotes: bool = True) -> Column:
+    """The fields of a line as an array of text; NULL if an enclosed field is broken.
+
+    Without ``bare_quotes`` a quote inside a field that is not enclosed breaks
+    it too.  That tells the second half of a record with a line break from a record.
+    """
     # With a comma in front, every field is found with the comma before it.
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), F.lit(1))
 
@@ -33,7 +38,7 @@ def split_line(line: Column) -> Column:
         inner = F.substring(field, F.lit(2), F.length(field) - 2)
         return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).when(field != "", field)
 
-    return F.when(line.rlike(_LINE), F.transform(fields, text))
+    return F.when(line.rlike(_LINE if bare_quotes else _NO_BARE_QUOTE), F.transform(fields, text))
 
 
 def _per_table(specs: dict[str, TableSpec], value) -> Column:

@@ -175,3 +175,25 @@ def test_reporting_runs_stay_side_by_side(spark, data_root, tmp_path):
     top = films.report_top_people(spark, f"{data_root}/sf0.001").collect()
     stored = both.where("run_no = 2 AND report_name = 'report_top_people'").orderBy("position").collect()
     assert [(r.position, r.label, r.value, r.movie_count) for r in stored] == [(i, *r) for i, r in enumerate(top, 1)]
+
+
+def test_changes_name_every_value_that_differs(spark, data_root):
+    raw_dir = f"{data_root}/odd"
+    lines = spark.read.parquet(f"{raw_dir}/delivery_lines.parquet")
+    wh, checked = Warehouse(spark, raw_dir), checked_lines(lines, FILM_SPECS)
+    expected = set()
+    for spec in FILM_TABLES:
+        old, new = (rows.select(*[F.col(c).cast("string") for c in spec.column_names]).collect() for rows in (wh.stage(spec.name), deliveries.loaded_table(checked, spec)))
+        sets = [{}, {}]
+        for values, rows in zip(sets, (old, new)):
+            for row in rows:
+                own = values.setdefault(row[0], [set() for _ in row])
+                for texts, text in zip(own, row):
+                    texts |= {text} - {None}
+        for key in set(sets[1]) - {None}:
+            for i, column in enumerate(spec.column_names[1:], 1):
+                before, after = (tuple(sorted(v[key][i], key=str.encode)) if key in v else None for v in sets)
+                if before != after:
+                    expected.add((spec.name, key, column, before, after))
+    found = [(r[0], r[1], r[2], None if r[3] is None else tuple(r[3]), tuple(r[4])) for r in deliveries.changes(wh, lines).collect()]
+    assert len(found) == len(expected) and set(found) == expected

@@ -159,6 +159,25 @@ def test_report_year_filter_reaches_the_scan(spark, data_root, tmp_path):
     assert "ReadSchema: struct<avg_rating:decimal(4,2),dim_movie_id:string>" in scan
 
 
+def test_csv_fields_that_need_it_are_enclosed(spark, tmp_path):
+    values = ["plain", " lead", "trail ", 'a "b"', "a,b", "two\nlines", "", None, "é\t"]
+    write_delivery(spark.createDataFrame([(v, "x") for v in values], "movie_id string, genre string").coalesce(1), str(tmp_path / "genre"))
+    text = next((tmp_path / "genre").glob("part*")).read_text()
+    assert text == 'movie_id,genre\nplain,x\n" lead",x\n"trail ",x\n"a ""b""",x\n"a,b",x\n"two\nlines",x\n"",x\n,x\n"é\t",x\n'
+    assert [r.movie_id for r in load_delivery(spark, str(tmp_path / "genre"), GENRE, multi_line=True).collect()] == values
+    raw = load_delivery(spark, str(tmp_path / "genre"), GENRE, keep_damaged=True)
+    assert [r.movie_id for r in typed_load.staged(raw, GENRE).collect()] == [v for v in values if v != "two\nlines"]
+    assert [r.bad_value for r in typed_load.rejects(raw, GENRE).collect()] == ['"two', 'lines",x']
+
+
+def test_csv_lines_with_broken_quotes_are_rejected(spark, tmp_path):
+    (tmp_path / "genre").mkdir()
+    (tmp_path / "genre" / "part.csv").write_text('movie_id,genre\r\ntt1,"Drama\r\ntt2,"Dra"ma\r\ntt3,Dra"ma\r\ntt4,"a,b"\r\n')  # damaged on purpose
+    raw = load_delivery(spark, str(tmp_path / "genre"), GENRE, keep_damaged=True)
+    assert [tuple(r) for r in typed_load.staged(raw, GENRE).collect()] == [("tt4", "a,b")]
+    assert sorted(r.bad_value for r in typed_load.rejects(raw, GENRE).collect()) == ['tt1,"Drama', 'tt2,"Dra"ma', 'tt3,Dra"ma']
+
+
 def test_csv_lines_with_a_wrong_number_of_fields_are_rejected(spark, tmp_path):
     (tmp_path / "genre").mkdir()
     (tmp_path / "genre" / "part.csv").write_text("movie_id,genre\ntt1,Drama\ntt2,Drama,EXTRA\ntt3\n")
