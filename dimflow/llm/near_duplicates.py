@@ -40,9 +40,11 @@ LEAST_EQUAL = 62
 #: Texts of a large bucket that those in other classes are compared with before the exact search.
 LEADERS = 8
 #: Texts, and their most frequent elements, from which the order of rarity is taken.  Any order finds all links.
-SAMPLED_TEXTS, FREQUENT_ELEMENTS = 20_000, 100_000
+SAMPLED_TEXTS, FREQUENT_ELEMENTS = 8_000, 100_000
 #: Texts with the same rare element that are paired one by one; more are compared in cells of so many texts a side.
 CROWDED, CELL_TEXTS = 16, 512
+#: Texts that are compared with one text in the same task.
+HUB_PARTNERS = 64
 #: Elements compared at once within a cell.
 CELL_ELEMENTS = 8192
 
@@ -186,37 +188,53 @@ def _fingerprints(rows: DataFrame, similarity: float) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
-def multiset_similarity(left: np.ndarray, right: np.ndarray) -> float:
+def multiset(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    return *np.unique(shingles, return_counts=True), len(shingles)
+
+
+def multiset_similarity(left: tuple[np.ndarray, np.ndarray, int], right: tuple[np.ndarray, np.ndarray, int]) -> float:
     """Shared shingles over all shingles, repeats counted."""
-    a, n = np.unique(left, return_counts=True)
-    b, m = np.unique(right, return_counts=True)
-    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    shared = int(np.minimum(n[i], m[j]).sum())
-    return shared / max(1, len(left) + len(right) - shared)
+    _, i, j = np.intersect1d(left[0], right[0], assume_unique=True, return_indices=True)
+    shared = int(np.minimum(left[1][i], right[1][j]).sum())
+    return shared / max(1, left[2] + right[2] - shared)
 
 
-def _verified(pairs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``u``, ``v`` whose texts ``text_u``, ``text_v`` overlap enough."""
-    schema = T.StructType([pairs.schema["u"], pairs.schema["v"], T.StructField("similarity", T.DoubleType())])
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``u``, ``v`` whose texts overlap enough.
+
+    Of a pair, the text with more partners is the hub.  It travels once for up
+    to ``HUB_PARTNERS`` of them, and each partner once for its hub.
+    """
+    pairs = pairs.checkpoint()
+    partners = pairs.select(F.explode(F.array("u", "v")).alias("id")).groupBy("id").agg(F.count("*").alias("n"))
+    side = lambda name: partners.select(F.col("id").alias(name), F.struct("n", "id").alias(f"side_{name}"))
+    ends = pairs.join(side("u"), "u").join(side("v"), "v").select(F.greatest("side_u", "side_v").alias("hub"), F.least("side_u", "side_v").alias("partner"))
+    chunk = F.pmod(F.xxhash64("partner.id"), F.ceil(F.col("hub.n") / HUB_PARTNERS)).alias("chunk")
+    ends = ends.select(F.col("hub.id").alias("hub"), chunk, F.col("partner.id").alias("id"), F.lit(1).alias("place"))
+    hubs = ends.select("hub", "chunk", F.col("hub").alias("id"), F.lit(0).alias("place")).distinct()
+    wanted = ends.unionByName(hubs).checkpoint()
+    rows = texts.join(broadcast_if_small(wanted), "id").select("hub", "chunk", "place", "id", "text")
+    rows = rows.repartition("hub", "chunk").sortWithinPartitions("hub", "chunk", "place")
+    kind = pairs.schema["u"].dataType
+    schema = T.StructType([T.StructField("u", kind), T.StructField("v", kind)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hub = None
         for batch in batches:
-            scores = []
-            for part, flat, bounds in text_slices(batch, "text_u"):
-                left, left_rows = text_shingles(flat, bounds)
-                left_at = np.searchsorted(left_rows, np.arange(part.num_rows + 1))
-                done = 0
-                for other, flat_v, bounds_v in text_slices(part, "text_v"):
-                    right, right_rows = text_shingles(flat_v, bounds_v)
-                    right_at = np.searchsorted(right_rows, np.arange(other.num_rows + 1))
-                    for k in range(other.num_rows):
-                        own = left[left_at[done + k] : left_at[done + k + 1]]
-                        scores.append(multiset_similarity(own, right[right_at[k] : right_at[k + 1]]))
-                    done += other.num_rows
-            found = pa.array(scores, pa.float64())
-            yield pa.RecordBatch.from_arrays([batch.column("u"), batch.column("v"), found], names=schema.names)
-
-    return pairs.mapInArrow(run, schema).where(F.col("similarity") >= similarity)
+            for part, flat, bounds in text_slices(batch, "text"):
+                shingles, owners = text_shingles(flat, bounds)
+                at = np.searchsorted(owners, np.arange(part.num_rows + 1))
+                similar = np.zeros(part.num_rows, bool)
+                for k, place in enumerate(part.column("place").to_pylist()):
+                    own = multiset(shingles[at[k] : at[k + 1]])
+                    if place == 0:
+                        hub = own
+                    else:
+                        similar[k] = multiset_similarity(hub, own) >= similarity
+                found = part.filter(pa.array(similar))
+                yield pa.RecordBatch.from_arrays([found.column("hub"), found.column("id")], names=schema.names)
+
+    return rows.mapInArrow(run, schema)
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -227,12 +245,6 @@ def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return joined.where(F.size(equal) >= LEAST_EQUAL).select("u", "v")
 
 
-def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    sides = pairs.select("u", "v", F.explode(F.array("u", "v")).alias("id")).join(texts, "id")
-    text_of = lambda name: F.max(F.when(F.col("id") == F.col(name), F.col("text"))).alias(f"text_{name}")
-    return sides.groupBy("u", "v").agg(text_of("u"), text_of("v"))
-
-
 def _candidates(buckets: DataFrame, leaders: int) -> DataFrame:
     """Texts ``id`` of each bucket with those leaders of it that are in another class.
 
@@ -313,12 +325,12 @@ def _remaining_links(texts: DataFrame, prints: DataFrame, classes: DataFrame, si
     it.  Crowded elements that occur in the same texts form one group, so that
     its texts are compared once and not again for each element.
     """
-    entries = prints.select("id", "size", F.posexplode("rarest").alias("at", "element"))
-    repeated = entries.groupBy("element").agg(F.count("*").alias("n")).where("n > 1")
-    entries = entries.join(repeated, "element").join(classes, F.col("id") == F.col("node"), "left")
-    entries = entries.select("id", "size", "at", "element", "n", F.coalesce("component", "id").alias("class")).checkpoint()
-    mixed = entries.groupBy("element").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b").select("element")
-    entries = entries.join(mixed, "element").checkpoint()
+    classed = prints.join(broadcast_if_small(classes), F.col("id") == F.col("node"), "left")
+    entries = classed.select("id", "size", F.coalesce("component", "id").alias("class"), F.posexplode("rarest").alias("at", "element"))
+    # Of all elements only those that several classes have are read again, and they are few.
+    seen = entries.groupBy("element").agg(F.count("*").alias("n"), F.min("class").alias("a"), F.max("class").alias("b"))
+    mixed = seen.where("a != b").select("element", "n").checkpoint()
+    entries = entries.join(broadcast_if_small(mixed), "element").checkpoint()
 
     few = entries.where(F.col("n") <= CROWDED)
     side = lambda name: few.select("element", *(F.col(c).alias(f"{c}_{name}") for c in ("id", "class", "size", "at")))
@@ -336,10 +348,10 @@ def _remaining_links(texts: DataFrame, prints: DataFrame, classes: DataFrame, si
     members = members.join(F.broadcast(chunks), "group").withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")))
 
     wanted = pairs.select(F.explode(F.array("u", "v")).alias("id")).unionByName(members.select("id")).distinct().checkpoint()
-    texts = texts.join(broadcast_if_small(wanted), "id").checkpoint()
+    texts = texts.join(broadcast_if_small(wanted), "id", "left_semi")
     cells = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))).join(texts, "id")
     cells = cells.select("group", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "chunk", "id", "class", "text")
-    return _verified(_with_texts(pairs, texts), similarity).select("u", "v").unionByName(_cell_links(cells, similarity))
+    return _verified(pairs, texts, similarity).unionByName(_cell_links(cells, similarity))
 
 
 def _linked_classes(texts: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
@@ -351,19 +363,15 @@ def _linked_classes(texts: DataFrame, sketches: DataFrame, similarity: float) ->
     with several leaders.  What is linked to few texts of a large group may
     still be apart; the search by rarest elements joins it.
     """
-    all_texts = texts
     start = sketches.select("id", F.explode("bands").alias("bucket"))
-    shared = start.groupBy("bucket").count().where("count > 1").select("bucket")
-    start = start.join(shared, "bucket").checkpoint()
-    # Most texts share no bucket; only the others are read again, and shuffled at most once.
-    texts = texts.join(broadcast_if_small(start.select("id").distinct().checkpoint()), "id").checkpoint()
-    first = _verified(_with_texts(_likely(_candidates(start.withColumn("class", F.col("id")), 1), sketches), texts), similarity)
-    first = first.select("u", "v").checkpoint()
+    shared = start.groupBy("bucket").count().where("count > 1").select("bucket").checkpoint()
+    start = start.join(broadcast_if_small(shared), "bucket").checkpoint()
+    first = _verified(_likely(_candidates(start.withColumn("class", F.col("id")), 1), sketches), texts, similarity).checkpoint()
     joined = start.join(components(first), F.col("id") == F.col("node"), "left")
     buckets = joined.select("id", "bucket", F.coalesce("component", "id").alias("class"))
-    second = _verified(_with_texts(_likely(_candidates(buckets, LEADERS), sketches), texts), similarity)
-    links = first.unionByName(second.select("u", "v")).checkpoint()
-    return components(links.unionByName(_remaining_links(all_texts, sketches, components(links), similarity)))
+    second = _verified(_likely(_candidates(buckets, LEADERS), sketches), texts, similarity)
+    links = first.unionByName(second).checkpoint()
+    return components(links.unionByName(_remaining_links(texts, sketches, components(links), similarity)))
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -380,13 +388,13 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
     rows = docs.where(F.col(f"`{id_column}`").isNotNull()).select(
         F.col(f"`{id_column}`").alias("id"), F.unhex(F.md5(content.cast("binary"))).alias("digest"), content.alias("text")
     )
-    prints = _fingerprints(rows, similarity).checkpoint()
-    lists = ("bands", "sketch", "rarest", "size")
-    distinct = prints.groupBy("digest").agg(F.min("id").alias("id"), *(F.first(name).alias(name) for name in lists)).checkpoint()
-    members = prints.select("id", "digest").join(distinct.select("digest", F.col("id").alias("representative")), "digest")
+    prints = _fingerprints(rows, similarity).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    firsts = prints.groupBy("digest").agg(F.min(F.struct("id", "row")).alias("first")).checkpoint()
+    distinct = prints.join(broadcast_if_small(firsts.select("first.row")), "row", "left_semi")
+    members = prints.select("id", "digest").join(firsts.select("digest", F.col("first.id").alias("representative")), "digest")
     members = members.groupBy("id").agg(F.min("representative").alias("representative"))
 
-    classes = _linked_classes(rows.select("id", "text"), distinct.drop("digest"), similarity)
+    classes = _linked_classes(rows.select("id", "text"), distinct.drop("digest", "row"), similarity)
     known = members.join(classes, members["representative"] == classes["node"], "left")
     return known.select(F.col("id").alias(id_column), F.coalesce("component", "representative").alias("class_id"), "representative")
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimflow.llm.suffix_array import suffix_array
+from dimflow.llm.tables import broadcast_if_small
 from dimflow.llm.text_arrays import SpanHasher, text_slices
 from dimflow.session import checkpoint_root
 
@@ -243,11 +244,11 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     rows = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     found = _all_stretches(rows.where("id is not null"))
     # Groups are counted before anything else is shuffled; most hold one stretch and end here.
-    differ = (F.min("own") != F.max("own")) | F.max("inner")
-    groups = found.groupBy("group").agg(F.count("*").alias("n_rows"), differ.alias("differ")).where("n_rows > 1 or differ")
-    shared = found.drop("inner").join(groups.select("group", "differ", (F.col("n_rows") > CROWDED).alias("crowded")), "group").checkpoint()
-    firsts = shared.groupBy("group", "own").agg(F.min("id").alias("first"))
-    placed = shared.join(firsts, ["group", "own"])
+    groups = found.groupBy("group").agg(F.count("*").alias("n_rows"), F.max("inner").alias("inner")).where("n_rows > 1 or inner").checkpoint()
+    shared = found.drop("inner").join(broadcast_if_small(groups), "group").checkpoint()
+    firsts = shared.groupBy("group", "own").agg(F.min("id").alias("first"), F.first("n_rows").alias("n_rows"), F.first("inner").alias("inner"))
+    kinds = firsts.groupBy("group").agg(((F.count("*") > 1) | F.first("inner")).alias("differ"), (F.first("n_rows") > CROWDED).alias("crowded"))
+    placed = shared.select("group", "own", "id", "start", "n", "again").join(firsts.select("group", "own", "first"), ["group", "own"]).join(kinds, "group").checkpoint()
     later = F.col("again") | (F.col("id") != F.col("first"))
     whole = placed.where(later).select("id", "start", F.col("n").cast("int").alias("n"))
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Rows of ids and numbers that may be sent to every executor (a few MB).
-BROADCAST_ROWS = 200_000
+#: Rows of ids and numbers that may be sent to every executor (some 20 MB).
+BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ def test_signatures_agree_as_often_as_multisets_overlap():
     left, right = np.append(left, np.repeat(left[100:150], 3)), np.append(right, np.repeat(right[40:90], 3))
     rows = np.repeat([0, 1], [len(left), len(right)])
     a, b = near_duplicates.signatures(np.append(left, right), rows, 2, 4000)
-    assert abs((a == b).mean() - near_duplicates.multiset_similarity(left, right)) < 0.04
+    assert abs((a == b).mean() - near_duplicates.multiset_similarity(near_duplicates.multiset(left), near_duplicates.multiset(right))) < 0.04
 
 
 def test_benchmark_items_are_found_in_long_documents(spark, docs):
