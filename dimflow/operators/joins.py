@@ -66,18 +66,18 @@ def hot_keys(big: DataFrame, keys: list[str], rows_per_bucket: int | None = None
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
-                hot: DataFrame | None = None, rows_per_bucket: int | None = None) -> DataFrame:
+                hot_in: DataFrame | None = None, rows_per_bucket: int | None = None) -> DataFrame:
     """Equi-join ``big`` (left, possibly skewed) with ``small`` on ``keys``.
 
     ``how`` is ``inner`` or ``left``.  Each big row goes to one bucket of its
     key, chosen by a hash of the whole row, so a recomputed task picks the same
     bucket; the small side's rows of a hot key are copied to every bucket.
-    Results equal the plain join exactly.
+    Results equal the plain join exactly.  Hot keys are looked for in ``hot_in``,
+    if that is given: rows with the same keys that are cheaper to read than ``big``.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    if hot is None:
-        hot = hot_keys(big, keys, rows_per_bucket)
+    hot = hot_keys(big if hot_in is None else hot_in, keys, rows_per_bucket)
     if hot is None:
         return big.join(small, keys, how)
     hot_b = F.broadcast(hot)

@@ -32,7 +32,7 @@ def genre_counts_by_year(wh) -> DataFrame:
     """Distinct films per exact genre and publication year, rated or not."""
     genres = wh.stage("genre").where(F.col("genre").isNotNull() & F.col("movie_id").isNotNull()).select(
         F.col("movie_id").alias("id"), "genre").distinct()
-    films = wh.table("dim_movie").where(F.col("id").isNotNull() & F.col("date_published").isNotNull()).select(
+    films = wh.stage("movie").where(F.col("id").isNotNull() & F.col("date_published").isNotNull()).select(
         "id", F.year("date_published").alias("year")).distinct()
     pairs = genres.join(films, "id").select("genre", "year", "id").distinct()
     out = pairs.groupBy("genre", "year").agg(F.count(F.lit(1)).cast("bigint").alias("num_movies"))
@@ -81,7 +81,7 @@ def duration_by_genre(wh) -> DataFrame:
     """Mean duration per genre, each distinct (genre, film, duration) once."""
     genres = wh.stage("genre").where(F.col("genre").isNotNull() & F.col("movie_id").isNotNull()).select(
         F.col("movie_id").alias("id"), "genre").distinct()
-    films = wh.table("dim_movie").where(F.col("id").isNotNull() & F.col("duration").isNotNull()).select(
+    films = wh.stage("movie").where(F.col("id").isNotNull() & F.col("duration").isNotNull()).select(
         "id", "duration").distinct()
     triples = genres.join(films, "id").select("genre", "id", "duration").distinct()
     per = triples.groupBy("genre").agg(
@@ -94,19 +94,19 @@ def duration_by_genre(wh) -> DataFrame:
 def film_income(wh) -> DataFrame:
     """Each dim_movie row's income text parsed to an exact amount, with a parsed flag."""
     amount, parsed = parse_money(F.col("worldwide_gross_income"))
-    return wh.table("dim_movie").select("id", amount.alias("income"), parsed.alias("parsed"))
+    return wh.stage("movie").select("id", amount.alias("income"), parsed.alias("parsed"))
 
 
 def income_quarantine(wh) -> DataFrame:
     """dim_movie rows whose income text is present but is not money."""
     amount, parsed = parse_money(F.col("worldwide_gross_income"))
-    return wh.table("dim_movie").where(parsed == F.lit(False)).select("id", "worldwide_gross_income")
+    return wh.stage("movie").where(parsed == F.lit(False)).select("id", "worldwide_gross_income")
 
 
 def company_income(wh) -> DataFrame:
     """Distinct films and total parsed income per exact production company."""
     amount, _ = parse_money(F.col("worldwide_gross_income"))
-    rows = wh.table("dim_movie").where(F.col("production_company").isNotNull()).select(
+    rows = wh.stage("movie").where(F.col("production_company").isNotNull()).select(
         "production_company", "id", amount.alias("income"))
     totals = rows.groupBy("production_company").agg(F.sum("income").cast("decimal(25,2)").alias("total_income"))
     films = _counted(rows, ["production_company"], "id", "films")
@@ -150,8 +150,8 @@ def ratings_revisions(wh) -> DataFrame:
 
 def films_without_rating(wh) -> DataFrame:
     """Delivered film ids with no fact row, flagged when some rating row exists for them."""
-    films = wh.table("dim_movie").where(F.col("id").isNotNull()).select("id").distinct()
-    in_fact = wh.table("fact_ratings").select(F.col("dim_movie_id").alias("id")).distinct()
+    films = wh.stage("movie").where(F.col("id").isNotNull()).select("id").distinct()
+    in_fact = wh.fact_rows.select(F.col("dim_movie_id").alias("id")).distinct()
     missing = films.join(in_fact, "id", "left_anti")
     rated = wh.stage("ratings").where(F.col("movie_id").isNotNull()).select(
         F.col("movie_id").alias("id")).distinct().withColumn("_rated", F.lit(True))
@@ -182,7 +182,7 @@ def list_match_differences(wh) -> DataFrame:
 
 def fact_fanout_by_film(wh) -> DataFrame:
     """Per fact film: rating rows kept, film rows, genre rows, credit rows and fact rows."""
-    fact = wh.table("fact_ratings").groupBy(F.col("dim_movie_id").alias("movie_id")).agg(
+    fact = wh.fact_rows.groupBy(F.col("dim_movie_id").alias("movie_id")).agg(
         F.count(F.lit(1)).cast("bigint").alias("fact_rows"))
     ratings = wh.stage("ratings").where(
         F.col("avg_rating").isNotNull() & F.col("total_votes").isNotNull() & F.col("median_rating").isNotNull()

@@ -39,10 +39,10 @@ REFERENCES = (
     ("role_mapping", "stage:role_mapping", "movie_id", "stage:movie", "id"),
     ("director_mapping", "stage:director_mapping", "names_id", "stage:people", "id"),
     ("role_mapping", "stage:role_mapping", "names_id", "stage:people", "id"),
-    ("fact_ratings", "fact_ratings", "dim_movie_id", "dim_movie", "id"),
-    ("fact_ratings", "fact_ratings", "dim_genre_id", "dim_genre", "id_genre"),
-    ("fact_ratings", "fact_ratings", "dim_names_id", "dim_names", "id_dim_names"),
-    ("fact_ratings", "fact_ratings", "dim_category_id", "dim_category", "id_dim_category"),
+    ("fact_ratings", "fact_rows", "dim_movie_id", "dim_movie", "id"),
+    ("fact_ratings", "fact_rows", "dim_genre_id", "dim_genre", "id_genre"),
+    ("fact_ratings", "fact_rows", "dim_names_id", "dim_names", "id_dim_names"),
+    ("fact_ratings", "fact_rows", "dim_category_id", "dim_category", "id_dim_category"),
 )
 
 

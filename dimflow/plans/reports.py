@@ -1,8 +1,9 @@
 """The six warehouse reports and their intended (per-film, whole-member) readings.
 
 Every function takes a warehouse-like object with ``table(name)`` returning
-one of the seven warehouse tables (a ``Warehouse`` built from raw files or a
-``PublishedWarehouse`` read from storage) and returns a small DataFrame.
+one of the seven warehouse tables and ``fact_rows``, the fact without need of
+its row numbers (a ``Warehouse`` built from raw files or a
+``PublishedWarehouse`` read from storage), and returns a small DataFrame.
 
 Plan shape, chosen for very large fact tables:
 
@@ -55,7 +56,7 @@ def _movie_rows(wh) -> DataFrame:
 
 def _duration_by_list(wh, ids_col: str, dim_name: str, key: str, name: str, out: str,
                       rating_above=RATING_ABOVE, k=TOP_K) -> DataFrame:
-    fact = wh.table("fact_ratings").where(F.col("avg_rating") > F.lit(rating_above))
+    fact = wh.fact_rows.where(F.col("avg_rating") > F.lit(rating_above))
     per_film = fact.groupBy("dim_movie_id").agg(F.count(F.lit(1)).alias("_n"))
     films = _movie_rows(wh).where(F.col("duration").isNotNull()).select(
         F.col("id").alias("dim_movie_id"), "duration", ids_col)
@@ -90,7 +91,7 @@ def duration_by_language(wh, rating_above=RATING_ABOVE, k=TOP_K) -> DataFrame:
 def duration_by_country_per_film(wh, country_map_token: DataFrame, rating_above=RATING_ABOVE,
                                  k=TOP_K) -> DataFrame:
     """Mean duration per whole-member country, each (film, duration) counted once."""
-    rated = (wh.table("fact_ratings").where(F.col("avg_rating") > F.lit(rating_above))
+    rated = (wh.fact_rows.where(F.col("avg_rating") > F.lit(rating_above))
              .select(F.col("dim_movie_id").alias("movie_id")).distinct())
     films = _movie_rows(wh).where(F.col("duration").isNotNull()).select(
         F.col("id").alias("movie_id"), "duration").distinct()
@@ -150,7 +151,7 @@ def income_by_year_country(wh) -> DataFrame:
 
 def _people_ratings(wh, categories: list[str] | None) -> DataFrame:
     """Per (person id, film): sum of rating hundredths and rows, times the film's dim_movie rows."""
-    fact = wh.table("fact_ratings").where(F.col("avg_rating").isNotNull() & F.col("dim_names_id").isNotNull())
+    fact = wh.fact_rows.where(F.col("avg_rating").isNotNull() & F.col("dim_names_id").isNotNull())
     if categories is not None:
         chosen = wh.table("dim_category").where(F.col("category").isin(*categories)).select(
             F.col("id_dim_category").alias("dim_category_id"))
@@ -202,7 +203,7 @@ def top_actors(wh, films_above=FILMS_ABOVE, k=TOP_K) -> DataFrame:
 
 def top_people_per_film(wh, films_above=FILMS_ABOVE, k=TOP_K) -> DataFrame:
     """As ``top_people``, with each distinct (film, rating) of a name counted once."""
-    fact = wh.table("fact_ratings").where(F.col("avg_rating").isNotNull() & F.col("dim_names_id").isNotNull())
+    fact = wh.fact_rows.where(F.col("avg_rating").isNotNull() & F.col("dim_names_id").isNotNull())
     pairs = fact.select("dim_names_id", "dim_movie_id", "avg_rating").distinct()
     films = _movie_rows(wh).select(F.col("id").alias("dim_movie_id")).distinct()
     names = wh.table("dim_names").where(F.col("id_dim_names").isNotNull()).select(
@@ -269,7 +270,7 @@ def films_by_country_token(wh, country_map_token: DataFrame, k=TOP_K) -> DataFra
 
 def _genre_fact(wh, years) -> DataFrame:
     """Fact rows of films published in ``years``, reduced per (film, genre key), with dim_movie multiplicity."""
-    per = wh.table("fact_ratings").where(F.col("dim_genre_id").isNotNull()).groupBy(
+    per = wh.fact_rows.where(F.col("dim_genre_id").isNotNull()).groupBy(
         "dim_movie_id", "dim_genre_id").agg(F.count(F.lit(1)).alias("_n"))
     films = _movie_rows(wh).where(_years(*years)).groupBy(F.col("id").alias("dim_movie_id")).agg(
         F.count(F.lit(1)).alias("_m"))
@@ -294,7 +295,7 @@ def top_genres_per_film(wh, years=REPORT_YEARS, k=GENRE_TOP_K) -> DataFrame:
 
 def rating_bands(wh) -> DataFrame:
     """Distinct rated films per rating band, in label order with the NULL band last."""
-    fact = wh.table("fact_ratings")
+    fact = wh.fact_rows
     per = fact.select(band(F.col("avg_rating")).alias("rating_group"), "dim_movie_id").distinct()
     out = per.groupBy("rating_group").agg(F.count(F.lit(1)).cast("bigint").alias("num_movies"))
     return out.orderBy(F.col("rating_group").asc_nulls_last())
@@ -302,7 +303,7 @@ def rating_bands(wh) -> DataFrame:
 
 def rating_bands_by_genre(wh) -> DataFrame:
     """Distinct rated films per (genre, rating band), the NULL band included."""
-    fact = wh.table("fact_ratings").where(F.col("dim_genre_id").isNotNull())
+    fact = wh.fact_rows.where(F.col("dim_genre_id").isNotNull())
     per = fact.select("dim_genre_id", band(F.col("avg_rating")).alias("rating_group"), "dim_movie_id").distinct()
     counts = per.groupBy("dim_genre_id", "rating_group").agg(F.count(F.lit(1)).alias("num_movies"))
     named = join_dictionary(counts, wh.table("dim_genre"), "dim_genre_id", "id_genre", how="inner")

@@ -164,17 +164,18 @@ class Warehouse:
 
         people = self.dim_names.select(F.col("id_dim_names").alias("names_id"),
                                        F.col("id_dim_names").alias("dim_names_id")).where(F.col("names_id").isNotNull())
+        # Hot films and people show in the raw links, without de-duplicating the credits for it.
+        links = self.stage("director_mapping").select("movie_id", "names_id").unionByName(
+            self.stage("role_mapping").select("movie_id", "names_id"))
         credits = self.credits.where(F.col("movie_id").isNotNull())
-        credits = salted_join(credits, people, ["names_id"], "left")
+        credits = salted_join(credits, people, ["names_id"], "left", hot_in=links)
         credits = join_dictionary(credits, self.dim_category, "category", "category", how="left")
         credits = credits.select("movie_id", "dim_names_id", F.col("id_dim_category").alias("dim_category_id"))
 
-        with_credit = salted_join(credits, rated, ["movie_id"], "inner")
+        with_credit = salted_join(credits, rated, ["movie_id"], "inner", hot_in=links)
         # Films with any credit, from the film ids alone: no second pass over the
         # de-duplicated, person-resolved credits.
-        credit_films = (self.stage("director_mapping").select("movie_id")
-                        .unionByName(self.stage("role_mapping").select("movie_id"))
-                        .where(F.col("movie_id").isNotNull()).distinct())
+        credit_films = links.select("movie_id").where(F.col("movie_id").isNotNull()).distinct()
         without_credit = rated.join(credit_films, "movie_id", "left_anti").select(
             "*", F.lit(None).cast("string").alias("dim_names_id"), F.lit(None).cast("bigint").alias("dim_category_id")
         )
