@@ -114,7 +114,7 @@ def language_references(measured: DataFrame) -> DataFrame:
 
 
 def judge(docs: DataFrame, id_column: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
-    """One row for each document row: its counts, ``base_failed``, both distances and the verdict ``kept``.
+    """One row for each document row: its counts, ``base_failed``, the verdict ``kept`` and both distances.
 
     ``base_failed``: fewer than ten words, or more than a fifth of the words in
     repeated windows.  ``kept``: not so, and no distance above its limit.
@@ -131,4 +131,5 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text: str = "text", langua
         distance("common", "all_common", LEAST_COMPARED_WORDS).alias("word_distance"),
     )
     near = (F.col("character_distance") <= MOST_CHARACTER_DISTANCE) & (F.col("word_distance") <= MOST_WORD_DISTANCE)
-    return judged.withColumn("kept", ~F.col("base_failed") & near)
+    distances = ("character_distance", "word_distance")
+    return judged.select(*(c for c in judged.columns if c not in distances), (~F.col("base_failed") & near).alias("kept"), *distances)
