@@ -41,6 +41,8 @@ LEAST_EQUAL = 62
 LEADERS = 8
 #: Texts, and their most frequent elements, from which the order of rarity is taken.  Any order finds all links.
 SAMPLED_TEXTS, FREQUENT_ELEMENTS = 8_000, 100_000
+#: Times that the order is mended with the elements that turned out to be crowded, and how many of them each time.
+MENDED, CROWDED_ELEMENTS = 2, 500_000
 #: Texts with the same rare element that are paired one by one; more are compared in cells of so many texts a side.
 CROWDED, CELL_TEXTS = 16, 512
 #: Texts that are compared with one text in the same task.
@@ -158,7 +160,7 @@ def _band_keys(signature: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _fingerprints(rows: DataFrame, similarity: float) -> DataFrame:
+def _fingerprints(rows: DataFrame, frequent: tuple[np.ndarray, np.ndarray], similarity: float) -> DataFrame:
     """For each text in ``id``, ``digest``, ``text``: band keys, a byte of every register, rarest elements and number of elements."""
     lists = [
         T.StructField("bands", T.ArrayType(T.LongType())),
@@ -166,7 +168,6 @@ def _fingerprints(rows: DataFrame, similarity: float) -> DataFrame:
         T.StructField("rarest", T.ArrayType(T.LongType())),
         T.StructField("size", T.LongType()),
     ]
-    frequent = _frequent_elements(rows)
     schema = T.StructType([rows.schema["id"], rows.schema["digest"], *lists])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -317,20 +318,65 @@ def _cell_links(cells: DataFrame, similarity: float) -> DataFrame:
     return cells.groupBy("group", "low", "high").applyInArrow(run, schema)
 
 
-def _remaining_links(texts: DataFrame, prints: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+def _shared_elements(rarest: DataFrame, classes: DataFrame) -> DataFrame:
+    """Those of the ``rarest`` elements that texts of several classes have: a row for each text, with the number ``n`` of these texts."""
+    classed = rarest.join(broadcast_if_small(classes), F.col("id") == F.col("node"), "left")
+    entries = classed.select("id", "size", F.coalesce("component", "id").alias("class"), F.posexplode("rarest").alias("at", "element"))
+    # Of all elements only those that several classes have are read again, and they are few.
+    seen = entries.groupBy("element").agg(F.count("*").alias("n"), F.min("class").alias("a"), F.max("class").alias("b"))
+    mixed = seen.where("a != b").select("element", "n").checkpoint()
+    return entries.join(broadcast_if_small(mixed), "element").checkpoint()
+
+
+def _moved_last(frequent: tuple[np.ndarray, np.ndarray], elements: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of rarity with these elements behind all others."""
+    known, old = frequent
+    last = int(old.max(initial=0)) + 1
+    kept = ~np.isin(known, elements)
+    elements, counts = np.append(known[kept], elements), np.append(old[kept], counts + last)
+    order = np.argsort(elements)
+    return elements[order], counts[order]
+
+
+def _taken_anew(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray], similarity: float) -> DataFrame:
+    """``id``, ``rarest`` elements and ``size`` of texts by another order of rarity."""
+    schema = T.StructType([texts.schema["id"], T.StructField("rarest", T.ArrayType(T.LongType())), T.StructField("size", T.LongType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, flat, bounds in text_slices(batch, "text"):
+                shingles, owners = text_shingles(flat, bounds)
+                sizes = np.bincount(owners, minlength=part.num_rows)
+                rarest, counts = _rarest(*_elements(shingles, owners), sizes, frequent, similarity)
+                ends = pa.array(np.append(0, np.cumsum(counts)).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.ListArray.from_arrays(ends, pa.array(rarest.view(np.int64))), pa.array(sizes, pa.int64())], names=schema.names)
+
+    return texts.select("id", "text").mapInArrow(run, schema)
+
+
+def _remaining_links(texts: DataFrame, prints: DataFrame, classes: DataFrame, frequent: tuple[np.ndarray, np.ndarray], similarity: float) -> DataFrame:
     """Links ``u``, ``v`` that join all classes with texts of at least the given similarity.
 
     Such texts share one of their rarest elements.  Where few texts have an
     element, each two of them are a pair, unless too few elements are left after
-    it.  Crowded elements that occur in the same texts form one group, so that
-    its texts are compared once and not again for each element.
+    it.  A sample does not know all elements that are crowded: those found so
+    are moved behind all others, which only changes the rarest elements of
+    texts that had them among theirs.  What stays crowded and occurs in the
+    same texts forms one group, so that its texts are compared once and not
+    again for each element.
     """
-    classed = prints.join(broadcast_if_small(classes), F.col("id") == F.col("node"), "left")
-    entries = classed.select("id", "size", F.coalesce("component", "id").alias("class"), F.posexplode("rarest").alias("at", "element"))
-    # Of all elements only those that several classes have are read again, and they are few.
-    seen = entries.groupBy("element").agg(F.count("*").alias("n"), F.min("class").alias("a"), F.max("class").alias("b"))
-    mixed = seen.where("a != b").select("element", "n").checkpoint()
-    entries = entries.join(broadcast_if_small(mixed), "element").checkpoint()
+    rarest = prints.select("id", "rarest", "size")
+    entries = _shared_elements(rarest, classes)
+    for _ in range(MENDED):
+        crowded = entries.where(F.col("n") > CROWDED)
+        found = crowded.select("element", "n").distinct().orderBy(F.desc("n"), "element").limit(CROWDED_ELEMENTS).toArrow()
+        if not found.num_rows:
+            break
+        frequent = _moved_last(frequent, found["element"].to_numpy().view(np.uint64), found["n"].to_numpy())
+        touched = broadcast_if_small(crowded.select("id").distinct().checkpoint())
+        anew = _taken_anew(texts.join(touched, "id", "left_semi"), frequent, similarity)
+        rarest = rarest.join(touched, "id", "left_anti").unionByName(anew).checkpoint()
+        entries = _shared_elements(rarest, classes)
 
     few = entries.where(F.col("n") <= CROWDED)
     side = lambda name: few.select("element", *(F.col(c).alias(f"{c}_{name}") for c in ("id", "class", "size", "at")))
@@ -354,7 +400,7 @@ def _remaining_links(texts: DataFrame, prints: DataFrame, classes: DataFrame, si
     return _verified(pairs, texts, similarity).unionByName(_cell_links(cells, similarity))
 
 
-def _linked_classes(texts: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+def _linked_classes(texts: DataFrame, sketches: DataFrame, frequent: tuple[np.ndarray, np.ndarray], similarity: float) -> DataFrame:
     """``node`` and ``component`` of all texts that are linked to another one.
 
     Texts that share a bucket are candidates.  One leader joins nearly all of a
@@ -371,7 +417,7 @@ def _linked_classes(texts: DataFrame, sketches: DataFrame, similarity: float) ->
     buckets = joined.select("id", "bucket", F.coalesce("component", "id").alias("class"))
     second = _verified(_likely(_candidates(buckets, LEADERS), sketches), texts, similarity)
     links = first.unionByName(second).checkpoint()
-    return components(links.unionByName(_remaining_links(texts, sketches, components(links), similarity)))
+    return components(links.unionByName(_remaining_links(texts, sketches, components(links), frequent, similarity)))
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -388,13 +434,14 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
     rows = docs.where(F.col(f"`{id_column}`").isNotNull()).select(
         F.col(f"`{id_column}`").alias("id"), F.unhex(F.md5(content.cast("binary"))).alias("digest"), content.alias("text")
     )
-    prints = _fingerprints(rows, similarity).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    frequent = _frequent_elements(rows)
+    prints = _fingerprints(rows, frequent, similarity).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     firsts = prints.groupBy("digest").agg(F.min(F.struct("id", "row")).alias("first")).checkpoint()
     distinct = prints.join(broadcast_if_small(firsts.select("first.row")), "row", "left_semi")
     members = prints.select("id", "digest").join(firsts.select("digest", F.col("first.id").alias("representative")), "digest")
     members = members.groupBy("id").agg(F.min("representative").alias("representative"))
 
-    classes = _linked_classes(rows.select("id", "text"), distinct.drop("digest", "row"), similarity)
+    classes = _linked_classes(rows.select("id", "text"), distinct.drop("digest", "row"), frequent, similarity)
     known = members.join(classes, members["representative"] == classes["node"], "left")
     return known.select(F.col("id").alias(id_column), F.coalesce("component", "representative").alias("class_id"), "representative")
 
