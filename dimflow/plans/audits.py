@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dimflow.functions.money import parse_money
 from dimflow.functions.stats import rounded_mean
-from dimflow.operators.joins import join_dictionary
+from dimflow.operators.joins import join_dictionary, spread
 from dimflow.operators.quality import union_all
 
 
@@ -60,11 +60,19 @@ def votes_by_genre(wh) -> DataFrame:
 
 
 def credits_per_category(wh) -> DataFrame:
-    """Rows, distinct films and distinct people per exact credit category, NULL its own group."""
-    return wh.credits.groupBy("category").agg(
-        F.count(F.lit(1)).cast("bigint").alias("credit_rows"),
-        F.count_distinct("movie_id").cast("bigint").alias("films"),
-        F.count_distinct("names_id").cast("bigint").alias("people"))
+    """Rows, distinct films and distinct people per exact credit category, NULL its own group.
+
+    Credits are dealt by person, so one shuffle serves their de-duplication and
+    the count of people; films are reduced to pairs before they are shuffled.
+    """
+    none = F.lit(0).cast("bigint")
+    per_person = spread(wh.credit_rows, "names_id").distinct().groupBy("category", "names_id").agg(F.count(F.lit(1)).alias("_n"))
+    people = per_person.groupBy("category").agg(
+        F.sum("_n").alias("credit_rows"), none.alias("films"), F.count("names_id").alias("people"))
+    films = wh.credit_rows.select("category", "movie_id").distinct().groupBy("category").agg(
+        none.alias("credit_rows"), F.count("movie_id").alias("films"), none.alias("people"))
+    return people.unionByName(films).groupBy("category").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("credit_rows", "films", "people")])
 
 
 def people_film_counts(wh) -> DataFrame:
