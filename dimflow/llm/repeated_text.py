@@ -7,7 +7,8 @@ group of stretches, and most of the corpus, whose hashes occur once, needs no
 further work.  Stretches that are equal as a whole are settled by their first
 document.  The different ones of a group are joined to a text whose suffix
 array puts equal windows side by side.  A passage that very many texts quote
-makes a group too large for that; its windows are grouped by their own hashes.
+makes a group too large for that; it is taken in parts, in the order of its
+documents, and of the parts before only the hashes of their windows are kept.
 """
 
 from __future__ import annotations
@@ -16,22 +17,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimflow.llm.suffix_array import suffix_array
-from dimflow.llm.tables import broadcast_if_small
+from dimflow.llm.suffix_array import sorted_prefixes
 from dimflow.llm.text_arrays import SpanHasher, text_slices
-from dimflow.session import checkpoint_root
+from dimflow.operators.joins import spread
 
 WINDOW = 100
 ANCHOR = 32
 #: Windows of one stretch, at most (only text that repeats itself reaches it).
 LONGEST = 1000
-#: Bytes joined to one text for a suffix array; a group of stretches is not divided.
+#: Bytes joined to one text for a suffix array, about.
 SUFFIX_TEXT_BYTES = 1 << 20
-#: A group with more stretches than this is too large for one task; its windows are compared one by one.
+#: A group with more stretches than this is taken in parts; the stretches of a document stay together.
 CROWDED = 2000
 #: A byte that UTF-8 never uses, between stretches.
 _BORDER = b"\xff"
@@ -116,61 +116,110 @@ def _all_stretches(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
+def _shared_stretches(rows: DataFrame) -> DataFrame:
+    """Per document, its stretches that are repeats as a whole (``later``) and those to compare with others of their group.
+
+    All stretches are shuffled once, by group; what is asked of a group is then
+    found in place.
+    """
+    group, equal = Window.partitionBy("group"), Window.partitionBy("group", "own")
+    found = spread(_all_stretches(rows), "group").sortWithinPartitions("group", "own")
+    found = found.withColumn("n_rows", F.count("*").over(group)).withColumn("inner", F.max("inner").over(group))
+    found = found.withColumn("differ", F.col("inner") | (F.min("own").over(group) != F.max("own").over(group))).where("n_rows > 1 or inner")
+    found = found.withColumn("later", F.col("again") | (F.col("id") != F.min("id").over(equal))).where("id is not null and (later or differ)")
+    stretch = F.struct("group", "start", F.col("n").cast("int").alias("n"), "later")
+    return found.groupBy("id").agg(F.collect_list(stretch).alias("stretches"))
+
+
 def repeated_windows(pieces: list[bytes], positions: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
     """Windows of the pieces that also start at an earlier position, as (document, start, number of windows).
 
     ``positions`` holds each piece's document and start.
     """
-    text = _BORDER.join(pieces) + _BORDER
-    order = np.array(suffix_array(text), np.int64)
-    flat = np.frombuffer(text, np.uint8)
+    order, same = sorted_prefixes(_BORDER.join(pieces) + _BORDER, WINDOW)
     lengths = np.array([len(piece) for piece in pieces])
     starts = np.cumsum(lengths + 1) - lengths - 1
     piece = np.searchsorted(starts, order, side="right") - 1
     offset = order - starts[piece]
-    whole = offset + WINDOW <= lengths[piece]
-    order, piece, offset = order[whole], piece[whole], offset[whole]
+    # Only whole windows that stand at several places matter.
+    kept = (offset + WINDOW <= lengths[piece]) & (np.bincount(same)[same] > 1)
+    order, piece, offset, same = order[kept], piece[kept], offset[kept], same[kept]
     if not len(order):
         return []
-    windows = np.lib.stride_tricks.sliding_window_view(flat, WINDOW)
-    equal = np.zeros(len(order), bool)
-    for at in range(1, len(order), 1 << 17):
-        end = min(len(order), at + (1 << 17))
-        equal[at:end] = (windows[order[at:end]] == windows[order[at - 1 : end - 1]]).all(axis=1)
     places = np.array(positions, np.int64).reshape(-1, 2)
     document, start = places[piece, 0], places[piece, 1] + offset
-    same = np.cumsum(~equal)
     ranked = np.lexsort((start, document, same))
-    later = np.ones(len(order), bool)
-    later[ranked[np.flatnonzero(np.diff(same[ranked], prepend=0))]] = False
+    document, start, same = document[ranked], start[ranked], same[ranked]
+    opens = np.append(True, same[1:] != same[:-1])
+    first = np.flatnonzero(opens)[np.cumsum(opens) - 1]
     # A window that two stretches share by their overlap is one place, not two.
-    first = ranked[np.flatnonzero(np.diff(same[ranked], prepend=0))][same - 1]
-    later &= (document != document[first]) | (start != start[first])
-    by_place = np.lexsort((start[later], document[later]))
-    document, start = document[later][by_place], start[later][by_place]
+    later = (document != document[first]) | (start != start[first])
+    return _runs(document[later], start[later])
+
+
+def _runs(document: np.ndarray, start: np.ndarray) -> list[tuple[int, int, int]]:
+    """Windows as runs of consecutive ones: document, first start and number."""
+    by_place = np.lexsort((start, document))
+    document, start = document[by_place], start[by_place]
     breaks = np.flatnonzero((np.diff(document, prepend=-1) != 0) | (np.diff(start, prepend=-2) != 1))
     breaks = np.union1d(breaks, [0]) if len(document) else breaks
     counts = np.diff(np.append(breaks, len(document)))
     return list(zip(document[breaks].tolist(), start[breaks].tolist(), counts.tolist()))
 
 
+class EarlierWindows:
+    """Hashes of the windows of one group in the documents before, in sorted arrays of falling size."""
+
+    def __init__(self) -> None:
+        self._known: list[np.ndarray] = []
+
+    def found_in(self, pieces: list[bytes], positions: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+        """Windows of the pieces that are known, as in ``repeated_windows``; all of them are known from now on."""
+        lengths = np.array([len(piece) for piece in pieces])
+        counts = lengths - WINDOW + 1
+        piece = np.repeat(np.arange(len(pieces)), counts)
+        offset = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
+        at = (np.cumsum(lengths) - lengths)[piece] + offset
+        hashes = SpanHasher(np.frombuffer(b"".join(pieces), np.uint8))(at, at + WINDOW)
+        seen = np.zeros(len(hashes), bool)
+        for known in self._known:
+            seen |= known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+        self._known.append(np.unique(hashes[~seen]))
+        while len(self._known) > 1 and len(self._known[-1]) >= len(self._known[-2]):
+            self._known.append(np.union1d(self._known.pop(), self._known.pop()))
+        self._known = [known for known in self._known if len(known)]
+        places = np.array(positions, np.int64).reshape(-1, 2)[piece[seen]]
+        return _runs(places[:, 0], places[:, 1] + offset[seen])
+
+
 def _compared(pieces: DataFrame) -> DataFrame:
-    """Repeated windows among different stretches of the same group; the rows come sorted by group."""
+    """Repeated windows among different stretches of the same group; the rows come sorted by group and document."""
     schema = T.StructType([pieces.schema["id"], T.StructField("start", T.IntegerType()), T.StructField("n", T.IntegerType())])
+    crowded = CROWDED
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, positions, size, group = [], [], 0, None
+        texts, positions, size = [], [], 0
+        # The last group starts at ``opened`` in the lists; ``earlier`` is there if parts of it are settled.
+        group, opened, earlier = None, 0, None
 
         def settled() -> pa.RecordBatch:
-            found = list(zip(*repeated_windows(texts, positions))) or [(), (), ()]
-            return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(found, (pa.int64(), pa.int32(), pa.int32()))], names=schema.names)
+            found = repeated_windows(texts, positions)
+            if earlier:
+                found += earlier.found_in(texts[opened:], positions[opened:])
+            columns = list(zip(*found)) or [(), (), ()]
+            return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(columns, (pa.int64(), pa.int32(), pa.int32()))], names=schema.names)
 
         for batch in batches:
             for own, document, start, piece in zip(*(batch.column(c).to_pylist() for c in ("group", "id", "start", "piece"))):
-                if own != group and size >= SUFFIX_TEXT_BYTES:
+                if own != group:
+                    if earlier or size >= SUFFIX_TEXT_BYTES:
+                        yield settled()
+                        texts, positions, size = [], [], 0
+                    group, opened, earlier = own, len(texts), None
+                elif len(texts) - opened >= crowded and document != positions[-1][0]:
+                    earlier = earlier or EarlierWindows()
                     yield settled()
-                    texts, positions, size = [], [], 0
-                group = own
+                    texts, positions, size, opened = [], [], 0, 0
                 texts.append(piece)
                 positions.append((document, start))
                 size += len(piece)
@@ -180,34 +229,6 @@ def _compared(pieces: DataFrame) -> DataFrame:
     return pieces.mapInArrow(run, schema)
 
 
-def _windows(pieces: DataFrame) -> DataFrame:
-    """The hash, document and start of every window of the pieces."""
-    schema = T.StructType([pieces.schema["group"], T.StructField("window", T.LongType()), pieces.schema["id"], T.StructField("start", T.IntegerType())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, flat, bounds in text_slices(batch, "piece"):
-                counts = np.diff(bounds) - WINDOW + 1
-                row = np.repeat(np.arange(len(counts)), counts)
-                offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-                own = part.select(["group", "id", "start"]).take(pa.array(row))
-                at = bounds[row] + offset
-                start = own.column("start").to_numpy() + offset
-                hashes = SpanHasher(flat)(at, at + WINDOW).view(np.int64)
-                yield pa.RecordBatch.from_arrays([own.column("group"), pa.array(hashes), own.column("id"), pa.array(start, pa.int32())], names=schema.names)
-
-    return pieces.mapInArrow(run, schema)
-
-
-def _compared_one_by_one(pieces: DataFrame) -> DataFrame:
-    """As ``_compared``, for groups of any size: a window's first place is reduced before the shuffle."""
-    windows = _windows(pieces).checkpoint()
-    place = F.struct("id", "start")
-    firsts = windows.groupBy("group", "window").agg(F.min(place).alias("first"))
-    later = windows.join(firsts, ["group", "window"]).where(place != F.col("first"))
-    return later.select("id", "start", F.lit(1).alias("n"))
-
-
 def _cut(rows: DataFrame) -> DataFrame:
     """Each text without the windows listed in ``starts`` and ``counts``."""
     schema = T.StructType([rows.schema["id"], *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")), T.StructField("kept", T.BinaryType())])
@@ -240,27 +261,22 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     rows that repeat an id count as one document, which is not compared with
     itself across rows.
     """
-    checkpoint_root(docs.sparkSession)
     rows = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    found = _all_stretches(rows.where("id is not null"))
-    # Groups are counted before anything else is shuffled; most hold one stretch and end here.
-    groups = found.groupBy("group").agg(F.count("*").alias("n_rows"), F.max("inner").alias("inner")).where("n_rows > 1 or inner").checkpoint()
-    shared = found.drop("inner").join(broadcast_if_small(groups), "group").checkpoint()
-    firsts = shared.groupBy("group", "own").agg(F.min("id").alias("first"), F.first("n_rows").alias("n_rows"), F.first("inner").alias("inner"))
-    kinds = firsts.groupBy("group").agg(((F.count("*") > 1) | F.first("inner")).alias("differ"), (F.first("n_rows") > CROWDED).alias("crowded"))
-    placed = shared.select("group", "own", "id", "start", "n", "again").join(firsts.select("group", "own", "first"), ["group", "own"]).join(kinds, "group").checkpoint()
-    later = F.col("again") | (F.col("id") != F.col("first"))
-    whole = placed.where(later).select("id", "start", F.col("n").cast("int").alias("n"))
-
-    wanted = placed.where(~later & F.col("differ")).groupBy("id").agg(F.collect_list(F.struct("group", "start", "n", "crowded")).alias("stretches"))
-    data = F.encode("text", "UTF-8")
-    pieces = rows.join(wanted, "id").select("id", data.alias("data"), F.explode("stretches").alias("s"))
-    piece = F.substring("data", F.col("s.start") + 1, F.col("s.n") + WINDOW - 1).alias("piece")
-    pieces = pieces.select(F.col("s.group").alias("group"), "id", F.col("s.start").alias("start"), F.col("s.crowded").alias("crowded"), piece).checkpoint()
-    compared = _compared(pieces.where("not crowded").repartition("group").sortWithinPartitions("group")).checkpoint()
+    known = rows.where("id is not null")
+    # Both tables are shuffled once and read from there by all that follows.
+    texts, shared = spread(known, "id"), _shared_stretches(known)
 
-    spans = whole.unionByName(compared).unionByName(_compared_one_by_one(pieces.where("crowded"))).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
-    return _cut(rows.join(spans, "id", "left").select("id", "text", "spans")).withColumnRenamed("id", id_column)
+    wanted = texts.join(shared, "id").select("id", F.encode("text", "UTF-8").alias("data"), F.explode(F.filter("stretches", lambda s: ~s.later)).alias("s"))
+    piece = F.substring("data", F.col("s.start") + 1, F.col("s.n") + WINDOW - 1).alias("piece")
+    pieces = wanted.select(F.col("s.group").alias("group"), "id", F.col("s.start").alias("start"), piece)
+    compared = _compared(spread(pieces, "group").sortWithinPartitions("group", "id"))
+    found = compared.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("found"))
+
+    none = F.array().cast("array<struct<start:int,n:int>>")
+    whole = F.transform(F.filter("stretches", lambda s: s.later), lambda s: F.struct(s.start.alias("start"), s.n.alias("n")))
+    spans = F.concat(F.coalesce(whole, none), F.coalesce("found", none)).alias("spans")
+    marked = texts.join(shared, "id", "left").join(found, "id", "left").select("id", "text", spans)
+    return _cut(marked.unionByName(rows.where("id is null").withColumn("spans", none))).withColumnRenamed("id", id_column)
 
 
 def drop_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:

@@ -1,87 +1,39 @@
-"""Suffix arrays in linear time, by sorting groups of suffixes instead of renaming and recursing."""
+"""Suffix arrays by prefix doubling, whole or up to a given number of bytes."""
 
 from __future__ import annotations
 
+import numpy as np
+
+#: Bytes that fit one sort key with nine bits each; a zero stands for the end of the text.
+_FIRST_BYTES = 7
 
-def suffix_array(text: bytes) -> list[int]:
-    """Start positions of all suffixes in the order of their bytes.
 
-    First the suffixes are grouped by their Lyndon prefixes.  Groups are taken
-    from the largest down.  Each member points to the nearest suffix before it
-    in a smaller group; those suffixes go on with the group's prefix, which
-    none of their own group exceeds, so they move to a new group right above
-    their old one, the more repeats of the prefix the higher.  Then one walk
-    over the result, from the smallest suffix on, puts the chains of pointers
-    in place: the order inside every group comes out by itself.
+def sorted_prefixes(text: bytes, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start positions of all suffixes in the order of their first ``depth`` bytes, and the rank of each such prefix.
+
+    Equal prefixes have the same rank.  Ranks of prefixes of some length, taken
+    at two places, order prefixes of up to twice that length.
     """
-    n = len(text)
-    # Positions count from 1; 0 ends every chain, and n + 1 is the empty suffix.
-    group = [0, *(byte + 1 for byte in text), 0]
-    members: list[list[int]] = [[] for _ in range(257)]
-    for position in range(1, n + 1):
-        members[group[position]].append(position)
-    above = [*range(1, 257), 0]
-    below = [0, *range(0, 256)]
-    smaller = [0] * (n + 2)
-    done = bytearray(n + 2)
+    flat = np.frombuffer(text, np.uint8)
+    size = len(flat)
+    known = min(_FIRST_BYTES, depth)
+    keys = np.zeros(size, np.uint64)
+    for at in range(known):
+        keys <<= np.uint64(9)
+        keys[: max(size - at, 0)] |= flat[at:].astype(np.uint64) + np.uint64(1)
+    while True:
+        order = np.argsort(keys)
+        ordered = keys[order]
+        ranks = np.cumsum(np.append(True, ordered[1:] != ordered[:-1])[:size])
+        if known >= depth or not size or ranks[-1] == size:
+            return order, ranks
+        step = min(known, depth - known)
+        by_place = np.zeros(size + step, np.uint64)
+        by_place[order] = ranks
+        keys = by_place[:size] << np.uint64(32) | by_place[step:]
+        known += step
 
-    current = 256
-    while current:
-        runs: list[int] = []
-        repeats: dict[int, int] = {}
-        last = 0
-        for position in members[current]:
-            if group[position] == current:
-                before = position - 1
-                while done[before]:
-                    before = smaller[before]
-                smaller[position] = before
-                done[position] = 1
-                if before:
-                    if before == last:
-                        repeats[before] = repeats.get(before, 1) + 1
-                    else:
-                        runs.append(before)
-                        last = before
-        if repeats:
-            levels: dict[int, list[int]] = {}
-            for position in runs:
-                levels.setdefault(repeats.get(position, 1), []).append(position)
-            ordered = [levels[count] for count in sorted(levels, reverse=True)]
-        else:
-            ordered = [runs]
-        for moved in ordered:
-            split: dict[int, int] = {}
-            for position in moved:
-                old = group[position]
-                new = split.get(old)
-                if new is None:
-                    new = split[old] = len(members)
-                    members.append([])
-                    higher = above[old]
-                    above.append(higher)
-                    below.append(old)
-                    above[old] = new
-                    if higher:
-                        below[higher] = new
-                members[new].append(position)
-                group[position] = new
-        current = below[current]
 
-    free = [0] * len(members)
-    start, current = 1, above[0]
-    while current:
-        free[current] = start
-        start += sum(group[position] == current for position in members[current])
-        current = above[current]
-    order = [0] * (n + 1)
-    order[0] = n + 1
-    for place in range(n + 1):
-        position = order[place] - 1
-        while done[position]:
-            done[position] = 0
-            own = group[position]
-            order[free[own]] = position
-            free[own] += 1
-            position = smaller[position]
-    return [position - 1 for position in order[1:]]
+def suffix_array(text: bytes) -> list[int]:
+    """Start positions of all suffixes in the order of their bytes."""
+    return sorted_prefixes(text, len(text))[0].tolist()

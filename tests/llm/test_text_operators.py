@@ -71,6 +71,22 @@ def test_repeated_strings_go_as_in_a_scan(docs, monkeypatch, crowded):
     assert repeated_text.drop_repeats(docs).columns == docs.columns
 
 
+def test_a_passage_with_many_contexts_is_cut_without_a_row_per_window(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "CROWDED", 3)
+    texts = [f"{' '.join(prose(100 + i % 7, 30))}{i} {PASSAGE} {i}{' '.join(prose(200 + i % 5, 30))}" for i in range(40)]
+    cut = repeated_text.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    seen = set()
+    for i, row in enumerate(sorted(cut.collect(), key=lambda r: r.doc_id)):
+        data = texts[i].encode()
+        windows = [data[at : at + 100] for at in range(len(data) - 99)]
+        gone = {at + k for at, window in enumerate(windows) if window in seen for k in range(100)}
+        assert bytes(row.kept) == bytes(b for at, b in enumerate(data) if at not in gone)
+        seen.update(windows)
+    # Texts and stretches are shuffled once each, and no join is made on windows.
+    plan = cut._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan and "window#" not in plan
+
+
 def test_near_duplicates_form_classes(docs):
     found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert found == {i: {1: 0, 2: 0, 4: 3}.get(i, i) for i in range(len(TEXTS))}
