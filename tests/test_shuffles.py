@@ -45,3 +45,13 @@ def test_category_sizes_do_not_copy_credits_per_count(spark):
     sizes = credits_per_category(Warehouse(spark, staged={"director_mapping": directors, "role_mapping": roles}))
     assert {tuple(r) for r in sizes.collect()} == {("Director", 2, 2, 1), ("actor", 2, 1, 1), (None, 1, 0, 1)}
     assert "Expand" not in plan(sizes)
+
+
+def test_films_stay_dealt_over_all_partitions(spark):
+    rows = [(f"m{i % 50}", f"film {i}", "English, French", "USA") for i in range(60)]
+    films = spark.createDataFrame(rows, "id string, title string, languages string, country string").selectExpr(
+        "*", "2019 year", "date'2019-01-01' date_published", "90 duration", "'$ 1' worldwide_gross_income", "'x' production_company")
+    found = Warehouse(spark, staged={"movie": films}).dim_movie
+    assert found.count() == 60
+    # Merged partitions would make the sorts of a task grow with the table.
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
