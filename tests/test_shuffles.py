@@ -55,3 +55,12 @@ def test_films_stay_dealt_over_all_partitions(spark):
     assert found.count() == 60
     # Merged partitions would make the sorts of a task grow with the table.
     assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.mark.parametrize("match", [substring_map, token_map])
+def test_list_keys_stay_dealt_over_all_partitions(spark, match):
+    rows = spark.createDataFrame([(f"m{i}", "Niger, USA") for i in range(50)], "id string, list string")
+    members = spark.createDataFrame([(1, "Niger"), (2, "USA")], "key bigint, name string")
+    found = match(rows, "id", "list", members, "key", "name", "keys")
+    assert found.count() == 50
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
