@@ -176,10 +176,9 @@ def list_match_differences(wh) -> DataFrame:
         ("country", wh.country_map, wh.country_map_token, "country_ids", "dim_countries", "id_country",
          "country_name"),
     ):
-        s = sub.where(F.col("movie_id").isNotNull()).select(
-            "movie_id", F.explode(ids).alias("member_id")).distinct()
-        t = tok.select("movie_id", F.explode(ids).alias("member_id"))
-        only = s.join(t, ["movie_id", "member_id"], "left_anti")
+        # Both maps have one row a film, so its members are compared as arrays, without another shuffle.
+        both = sub.where(F.col("movie_id").isNotNull()).join(tok.withColumnRenamed(ids, "_whole"), "movie_id", "left")
+        only = both.select("movie_id", F.explode(F.array_except(ids, F.coalesce("_whole", F.array().cast("array<bigint>")))).alias("member_id"))
         named = join_dictionary(only, wh.table(dim).select(F.col(key).alias("member_id"),
                                                            F.col(name).alias("member_name")),
                                 "member_id", "member_id", how="inner")

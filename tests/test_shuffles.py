@@ -1,11 +1,13 @@
 """Large tables are shuffled as rarely and as narrowly as the result allows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from dimflow.operators.joins import MAX_HOT_KEYS_CONF, ROWS_PER_BUCKET_CONF, SAMPLE_FRACTION_CONF, salted_join
 from dimflow.operators.lists import substring_map, token_map
-from dimflow.plans.audits import credits_per_category
+from dimflow.plans.audits import credits_per_category, list_match_differences
 from dimflow.plans.warehouse import Warehouse
 
 
@@ -64,3 +66,11 @@ def test_list_keys_stay_dealt_over_all_partitions(spark, match):
     found = match(rows, "id", "list", members, "key", "name", "keys")
     assert found.count() == 50
     assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_match_differences_do_not_shuffle_single_members(spark):
+    rows = [("a", "English", "Nigeria, Niger"), ("a", "English", "USA"), ("b", "Old English, English", "Nigeria"), ("c", None, None), (None, "Old English", "Nigeria")]
+    films = spark.createDataFrame(rows, "id string, languages string, country string")
+    found = list_match_differences(Warehouse(spark, staged={"movie": films}))
+    assert sorted((r.list_name, r.movie_id, r.member_name) for r in found.collect()) == [("country", "b", "Niger")]
+    assert not re.search(r"hashpartitioning\([^)]*member_id", plan(found))
