@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dimflow.operators.joins import MAX_HOT_KEYS_CONF, ROWS_PER_BUCKET_CONF, SAMPLE_FRACTION_CONF, salted_join
 from dimflow.operators.lists import substring_map, token_map
 from dimflow.plans.audits import credits_per_category, list_match_differences
+from dimflow.plans.teams import recurring_teams
 from dimflow.plans.warehouse import Warehouse
 
 
@@ -74,3 +75,17 @@ def test_match_differences_do_not_shuffle_single_members(spark):
     found = list_match_differences(Warehouse(spark, staged={"movie": films}))
     assert sorted((r.list_name, r.movie_id, r.member_name) for r in found.collect()) == [("country", "b", "Niger")]
     assert not re.search(r"hashpartitioning\([^)]*member_id", plan(found))
+
+
+def test_teams_deal_links_by_person_once(spark):
+    films = ["m1", "m2", "m3"]
+    staged = {
+        "movie": spark.createDataFrame([(m,) for m in films], "id string"),
+        "ratings": spark.createDataFrame([(m, Decimal(r), 1, 1) for m, r in zip(films, ("7.00", "8.00", "9.00"))], "movie_id string, avg_rating decimal(4,2), total_votes bigint, median_rating bigint"),
+        "director_mapping": spark.createDataFrame([("m1", "d"), ("m2", "d"), ("m2", "d"), ("m3", "e")], "movie_id string, names_id string"),
+        "role_mapping": spark.createDataFrame([("m1", "a", "actor"), ("m2", "a", "actor"), ("m2", "a", "actress"), ("m3", "a", "actor"), ("m1", "b", "actor")], "movie_id string, names_id string, category string"),
+    }
+    found = recurring_teams(Warehouse(spark, staged=staged))
+    assert [(r[0], r[1], r[2], str(r[3])) for r in found.collect()] == [("d", "a", 2, "7.50")]
+    # Merged partitions would make the sorts of a task grow with the table.
+    assert re.search(r"hashpartitioning\(cast_id#\d+, \d+\), REPARTITION_BY_NUM", plan(found))
