@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from dimflow.functions.money import parse_money
 from dimflow.functions.stats import band, hundredths, rounded_mean, rounded_mean_hundredths
-from dimflow.operators.joins import join_dictionary
+from dimflow.operators.joins import join_dictionary, spread
 from dimflow.operators.topk import top_k
 
 RATING_ABOVE = 7
@@ -162,7 +162,7 @@ def _people_ratings(wh, categories: list[str] | None) -> DataFrame:
             F.col("id_dim_category").alias("dim_category_id"))
         fact = join_dictionary(fact, chosen, "dim_category_id", "dim_category_id", how="inner")
     per = fact.groupBy("dim_names_id", "dim_movie_id").agg(
-        F.sum(hundredths(F.col("avg_rating"))).alias("_total"), F.count(F.lit(1)).alias("_count"))
+        F.sum(hundredths(F.col("avg_rating")).cast("bigint")).alias("_total"), F.count(F.lit(1)).alias("_count"))
     movie_rows = _film_rows(wh).groupBy(F.col("id").alias("dim_movie_id")).agg(F.count(F.lit(1)).alias("_m"))
     return per.join(movie_rows, "dim_movie_id").select(
         "dim_names_id", "dim_movie_id", (F.col("_total") * F.col("_m")).alias("_total"),
@@ -172,7 +172,8 @@ def _people_ratings(wh, categories: list[str] | None) -> DataFrame:
 def _top_names(per_film: DataFrame, wh, name_out: str, mean_out: str, films_above: int, k: int) -> DataFrame:
     names = wh.table("dim_names").where(F.col("id_dim_names").isNotNull()).select(
         F.col("id_dim_names").alias("dim_names_id"), "name")
-    joined = per_film.join(names, "dim_names_id")
+    # Dealt by name once, for namesakes on the same film as well as for the totals.
+    joined = spread(per_film.join(names, "dim_names_id").select("name", "dim_movie_id", "_total", "_count"), "name")
     per_name_film = joined.groupBy("name", "dim_movie_id").agg(
         F.sum("_total").alias("_total"), F.sum("_count").alias("_count"))
     per_name = per_name_film.groupBy("name").agg(
