@@ -214,11 +214,12 @@ def top_people_per_film(wh, films_above=FILMS_ABOVE, k=TOP_K) -> DataFrame:
     films = _film_rows(wh).select(F.col("id").alias("dim_movie_id")).distinct()
     names = wh.table("dim_names").where(F.col("id_dim_names").isNotNull()).select(
         F.col("id_dim_names").alias("dim_names_id"), "name")
-    per_name = (pairs.join(films, "dim_movie_id", "left_semi").join(names, "dim_names_id")
-                .select("name", "dim_movie_id", "avg_rating").distinct())
-    agg = per_name.groupBy("name").agg(
-        F.sum(hundredths(F.col("avg_rating"))).alias("_total"), F.count(F.lit(1)).alias("_count"),
-        F.count_distinct("dim_movie_id").alias("movie_count"))
+    named = pairs.join(films, "dim_movie_id", "left_semi").join(names, "dim_names_id").select("name", "dim_movie_id", "avg_rating")
+    # Dealt by name once, for the distinct ratings as well as for the counts.
+    per_name_film = spread(named, "name").distinct().groupBy("name", "dim_movie_id").agg(
+        F.sum(hundredths(F.col("avg_rating"))).alias("_total"), F.count(F.lit(1)).alias("_count"))
+    agg = per_name_film.groupBy("name").agg(
+        F.sum("_total").alias("_total"), F.sum("_count").alias("_count"), F.count(F.lit(1)).alias("movie_count"))
     result = agg.where(F.col("movie_count") > F.lit(films_above)).select(
         F.col("name").alias("actor_name"),
         rounded_mean_hundredths(F.col("_total"), F.col("_count")).alias("avg_rating_per_actor"),

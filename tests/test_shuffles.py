@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dimflow.operators.joins import MAX_HOT_KEYS_CONF, ROWS_PER_BUCKET_CONF, SAMPLE_FRACTION_CONF, salted_join
 from dimflow.operators.lists import substring_map, token_map
 from dimflow.plans.audits import credits_per_category, list_match_differences
-from dimflow.plans.reports import top_people
+from dimflow.plans.reports import top_people, top_people_per_film
 from dimflow.plans.teams import recurring_teams
 from dimflow.plans.warehouse import Warehouse
 
@@ -85,7 +85,7 @@ def test_people_are_dealt_by_name_once(spark):
     fact = spark.createDataFrame([(p, m, Decimal(r)) for p, m, r in fact], "dim_names_id string, dim_movie_id string, avg_rating decimal(4,2)")
     names = spark.createDataFrame([("p1", "Ann"), ("p2", "Ann"), ("p3", "Bo")], "id_dim_names string, name string")
     wh = SimpleNamespace(fact_rows=fact, film_rows=spark.createDataFrame([("m1",), ("m2",)], "id string"), table={"dim_names": names}.get)
-    for report, mean in ((top_people, "6.75"),):
+    for report, mean in ((top_people, "6.75"), (top_people_per_film, "6.33")):
         found = report(wh, films_above=1)
         assert [(r[0], str(r[1]), r[2]) for r in found.collect()] == [("Ann", mean, 2)]
         assert len(re.findall(r"hashpartitioning\(name#", plan(found).split("== Initial Plan ==")[-1])) == 1
