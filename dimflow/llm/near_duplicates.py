@@ -200,20 +200,25 @@ def multiset_similarity(left: tuple[np.ndarray, np.ndarray, int], right: tuple[n
     return shared / max(1, left[2] + right[2] - shared)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``u``, ``v`` whose texts overlap enough.
+def _hubs_and_partners(pairs: DataFrame) -> DataFrame:
+    """For each text ``id`` to read: its ``hub`` and ``chunk``, and its ``place``, 0 for the hub itself and 1 for a partner.
 
     Of a pair, the text with more partners is the hub.  It travels once for up
     to ``HUB_PARTNERS`` of them, and each partner once for its hub.
     """
-    pairs = pairs.checkpoint()
     partners = pairs.select(F.explode(F.array("u", "v")).alias("id")).groupBy("id").agg(F.count("*").alias("n"))
     side = lambda name: partners.select(F.col("id").alias(name), F.struct("n", "id").alias(f"side_{name}"))
     ends = pairs.join(side("u"), "u").join(side("v"), "v").select(F.greatest("side_u", "side_v").alias("hub"), F.least("side_u", "side_v").alias("partner"))
     chunk = F.pmod(F.xxhash64("partner.id"), F.ceil(F.col("hub.n") / HUB_PARTNERS)).alias("chunk")
-    ends = ends.select(F.col("hub.id").alias("hub"), chunk, F.col("partner.id").alias("id"), F.lit(1).alias("place"))
-    hubs = ends.select("hub", "chunk", F.col("hub").alias("id"), F.lit(0).alias("place")).distinct()
-    wanted = ends.unionByName(hubs).checkpoint()
+    # Both texts of a pair come from one pass over the joined pairs.
+    places = F.array(*(F.struct(F.col(f"{name}.id").alias("id"), F.lit(place).alias("place")) for place, name in enumerate(("hub", "partner"))))
+    return ends.select(F.col("hub.id").alias("hub"), chunk, F.inline(places)).distinct()
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``u``, ``v`` whose texts overlap enough."""
+    pairs = pairs.checkpoint()
+    wanted = _hubs_and_partners(pairs).checkpoint()
     rows = texts.join(broadcast_if_small(wanted), "id").select("hub", "chunk", "place", "id", "text")
     rows = rows.repartition("hub", "chunk").sortWithinPartitions("hub", "chunk", "place")
     kind = pairs.schema["u"].dataType
@@ -239,15 +244,19 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The pairs ``u``, ``v`` whose sketches agree in enough registers to be worth reading their texts."""
+    """For each two classes ``low``, ``high`` their pair ``u``, ``v`` whose sketches agree in most registers, if it is worth reading the texts.
+
+    One link joins two classes, however many of their texts meet.
+    """
     side = lambda name: sketches.select(F.col("id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
     joined = pairs.join(side("u"), "u").join(side("v"), "v")
-    equal = F.filter(F.zip_with("sketch_u", "sketch_v", lambda a, b: a == b), lambda same: same)
-    return joined.where(F.size(equal) >= LEAST_EQUAL).select("u", "v")
+    equal = F.size(F.filter(F.zip_with("sketch_u", "sketch_v", lambda a, b: a == b), lambda same: same))
+    compared = joined.select("low", "high", F.struct(equal.alias("equal"), "u", "v").alias("pair")).where(F.col("pair.equal") >= LEAST_EQUAL)
+    return compared.groupBy("low", "high").agg(F.max("pair").alias("pair")).select("pair.u", "pair.v")
 
 
 def _candidates(buckets: DataFrame, leaders: int) -> DataFrame:
-    """Texts ``id`` of each bucket with those leaders of it that are in another class.
+    """Pairs ``u``, ``v`` of a text and a leader of its bucket in another class, with the two classes ``low`` and ``high``.
 
     A bucket with no more texts than twice the leaders is compared whole.  The
     first leader's class is taken for the main one: its own texts need not look
@@ -260,7 +269,8 @@ def _candidates(buckets: DataFrame, leaders: int) -> DataFrame:
     seat = F.when(whole, F.col("rank")).otherwise(F.pmod("rank", F.lit(leaders)))
     heads = ranked.groupBy("bucket", seat).agg(F.min_by(F.struct("id", "class"), "rank").alias("head")).select("bucket", "head")
     met = ranked.where("class != main").join(heads, "bucket").where("class != head.class")
-    return met.select(F.least("id", "head.id").alias("u"), F.greatest("id", "head.id").alias("v")).distinct()
+    classes = F.least("class", "head.class").alias("low"), F.greatest("class", "head.class").alias("high")
+    return met.select(F.least("id", "head.id").alias("u"), F.greatest("id", "head.id").alias("v"), *classes).distinct()
 
 
 def _overlaps(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], shape: tuple[int, int]) -> np.ndarray:
@@ -413,11 +423,14 @@ def _linked_classes(texts: DataFrame, sketches: DataFrame, frequent: tuple[np.nd
     shared = start.groupBy("bucket").count().where("count > 1").select("bucket").checkpoint()
     start = start.join(broadcast_if_small(shared), "bucket").checkpoint()
     first = _verified(_likely(_candidates(start.withColumn("class", F.col("id")), 1), sketches), texts, similarity).checkpoint()
-    joined = start.join(components(first), F.col("id") == F.col("node"), "left")
+    classes = components(first)
+    joined = start.join(classes, F.col("id") == F.col("node"), "left")
     buckets = joined.select("id", "bucket", F.coalesce("component", "id").alias("class"))
     second = _verified(_likely(_candidates(buckets, LEADERS), sketches), texts, similarity)
-    links = first.unionByName(second).checkpoint()
-    return components(links.unionByName(_remaining_links(texts, sketches, components(links), frequent, similarity)))
+    # A class found so far stands for all links within it: one row a text, however many links it has.
+    star = lambda found: found.select(F.col("node").alias("u"), F.col("component").alias("v"))
+    classes = components(star(classes).unionByName(second))
+    return components(star(classes).unionByName(_remaining_links(texts, sketches, classes, frequent, similarity)))
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:

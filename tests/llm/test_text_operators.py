@@ -206,3 +206,16 @@ def test_empty_tables_give_empty_results(spark, docs):
         quality_model.score(none, quality_model.fit(none, labels)),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_classes_that_meet_often_are_compared_once(spark):
+    sketches = spark.createDataFrame([(1, [1] * 100), (2, [1] * 100), (3, [1] * 90 + [2] * 10), (4, [3] * 100)], "id bigint, sketch array<tinyint>")
+    pairs = spark.createDataFrame([(1, 3, 1, 3), (2, 3, 1, 3), (1, 4, 1, 4), (1, 2, 5, 6)], "u bigint, v bigint, low bigint, high bigint")
+    assert sorted(map(tuple, near_duplicates._likely(pairs, sketches).collect())) == [(1, 2), (2, 3)]
+
+
+def test_both_texts_of_a_pair_come_from_one_pass(spark):
+    pairs = spark.createDataFrame([(1, 9), (2, 9), (3, 9)], "u bigint, v bigint")
+    read = near_duplicates._hubs_and_partners(pairs)
+    assert sorted((r.hub, r.place, r.id) for r in read.collect()) == [(9, 0, 9), (9, 1, 1), (9, 1, 2), (9, 1, 3)]
+    assert read._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
