delivery_changes: check delivered lines once

Symptom: The preview read the delivered lines twelve times and split and checked each table's lines twice.
Evidence: On 0.13 GB it read 21,611,771 rows and took 1,401 CPU seconds a GB; each of the six tables used the checked lines once for its keys and once for its values.
Fix: The checked lines are written once, one folder per table, as the delivery load already does, and both uses read only their own table's records.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2373 -> 1154 s, shuffle 3.04 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 1.70 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 640 -> 640 MB; at 6 GB of input CPU 11592 -> 3990 s, shuffle 18.26 -> 18.24 GB, spill 0.28 -> 0.28 GB, read 23.32 -> 10.17 GB, longest task 91 -> 60 s, peak JVM execution memory of a task 946 -> 946 MB; with hot keys, at 1 GB of input CPU 2129 -> 1050 s, shuffle 2.98 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 1.68 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 641 -> 641 MB.

@@ -381,7 +381,7 @@ def ratings_cube(spark, raw_dir):
 
 
 def delivery_changes(spark, raw_dir):
-    """What the next delivery would change, value by value; nothing is written."""
+    """What the next delivery would change, value by value; the warehouse stays as it is."""
     return deliveries.changes(_wh(spark, raw_dir), _delivery(spark, raw_dir))
 
 

@@ -197,3 +197,17 @@ def test_changes_name_every_value_that_differs(spark, data_root):
                     expected.add((spec.name, key, column, before, after))
     found = [(r[0], r[1], r[2], None if r[3] is None else tuple(r[3]), tuple(r[4])) for r in deliveries.changes(wh, lines).collect()]
     assert len(found) == len(expected) and set(found) == expected
+
+
+def test_changes_check_each_line_once(spark, monkeypatch):
+    checks_made = []
+    monkeypatch.setattr(deliveries, "checked_lines", lambda *given: checks_made.append(1) or checked_lines(*given))
+    # Made-up rows and lines: a key that is missing, repeated or new, a missing text and a damaged line.
+    genres = spark.createDataFrame([("tt2", "Crime"), ("tt2", "Crime"), ("tt2", None), ("tt5", 'a "b", c'), (None, "War")], "movie_id string, genre string")
+    empty = {t.name: spark.createDataFrame([], t.ddl()) for t in FILM_TABLES}
+    lines = [*LINES[:8], ("genre", 10, "tt2,Drama"), ("genre", 11, "tt2,Drama")]
+    found = deliveries.changes(Warehouse(spark, staged=empty | {"genre": genres}), some_lines(spark, lines))
+    assert sorted(map(tuple, found.collect())) == [
+        ("genre", "tt1", "genre", None, ["Drama"]), ("genre", "tt2", "genre", ["Crime"], ["Drama"])]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert checks_made == [1] and "regexp_extract_all" not in plan
