run_reports: join credits to rated films once

Symptom: With ten times the film rows, building and reporting shuffled eleven times as much.
Evidence: 86 MB shuffled on 0.01 GB and 959 MB on 0.10 GB. Once a film is hot, the fact dealt the rated films twice, and it read all credits again to find films without any.
Fix: One salted right join gives the fact rows of films with and without credits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3109 -> 2794 s, shuffle 10.24 -> 9.76 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 5.76 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 14254 -> 10802 s, shuffle 62.12 -> 59.01 GB, spill 0.17 -> 0.15 GB, read 35.34 -> 33.40 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 1376 -> 998 MB; with hot keys, at 1 GB of input CPU 3238 -> 2964 s, shuffle 9.81 -> 9.34 GB, spill 0.05 -> 0.00 GB, read 5.95 -> 5.63 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 1377 -> 1545 MB.

@@ -80,16 +80,17 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "i
                 distinct: bool = False) -> DataFrame:
     """Equi-join ``big`` (left, possibly skewed) with ``small`` on ``keys``.
 
-    ``how`` is ``inner`` or ``left``.  Each big row goes to one bucket of its
+    ``how`` is ``inner``, ``left`` or ``right``.  Each big row goes to one bucket of its
     key, chosen by a hash of the whole row, so a recomputed task picks the same
     bucket; the small side's rows of a hot key are copied to every bucket.
+    A hot key has rows in ``big``, so a right join drops the copies that meet none.
     Results equal the plain join exactly.  Hot keys are looked for in ``hot_in``,
     if that is given: rows with the same keys that are cheaper to read than ``big``.
     With ``distinct``, repeated rows of ``big`` count once; they are dropped after
     the shuffle that the join needs anyway.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("salted_join supports inner and left joins")
+    if how not in ("inner", "left", "right"):
+        raise ValueError("salted_join supports inner, left and right joins")
     hot = hot_keys(big if hot_in is None else hot_in, keys, rows_per_bucket)
     if hot is None:
         return (spread(big, *keys).distinct() if distinct else big).join(small, keys, how)
@@ -103,8 +104,11 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "i
     copies = F.when(F.col("_buckets").isNull(), F.array(F.lit(0))).otherwise(
         F.sequence(F.lit(0), F.col("_buckets") - 1)
     )
-    s = small.join(hot_b, keys, "left").withColumn("_salt", F.explode(copies)).drop("_buckets")
-    return b.join(s, keys + ["_salt"], how).drop("_salt")
+    s = small.join(hot_b, keys, "left").withColumn("_salt", F.explode(copies))
+    if how == "right":
+        joined = b.withColumn("_met", F.lit(True)).join(s, keys + ["_salt"], how)
+        return joined.where(F.col("_met") | F.col("_buckets").isNull()).drop("_salt", "_met", "_buckets")
+    return b.join(s.drop("_buckets"), keys + ["_salt"], how).drop("_salt")
 
 
 def join_dictionary(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, how: str = "left") -> DataFrame:

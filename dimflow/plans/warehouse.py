@@ -15,8 +15,8 @@ Plan notes:
   loop over films x members.
 * The fact resolves dictionary keys on the genre and credit rows before the
   fan-out, and joins credits to the rated films with ``salted_join`` because
-  one film may hold a large share of all credits.  Films without credits are
-  added by an anti join rather than an outer join on the skewed side.
+  one film may hold a large share of all credits.  The same join keeps films
+  without credits, so neither side is read again for them.
 """
 
 from __future__ import annotations
@@ -167,8 +167,8 @@ class Warehouse:
         genres = join_dictionary(self.stage("genre").where(F.col("movie_id").isNotNull()),
                                  self.dim_genre, "genre", "genre_name", how="left")
         genres = genres.select("movie_id", F.col("id_genre").alias("dim_genre_id"))
-        # Read twice below (films with and without credits): written once to the
-        # shared checkpoint folder instead of being joined twice.
+        # Written once to the shared checkpoint folder: numbering the fact runs the
+        # last join below twice, first to find its ranges.
         checkpoint_root(self.spark)
         rated = ratings.join(films, "movie_id").join(genres, "movie_id", "left").checkpoint(eager=True)
 
@@ -182,16 +182,10 @@ class Warehouse:
         credits = join_dictionary(credits, self.dim_category, "category", "category", how="left")
         credits = credits.select("movie_id", "dim_names_id", F.col("id_dim_category").alias("dim_category_id"))
 
-        with_credit = salted_join(credits, rated, ["movie_id"], "inner", hot_in=links)
-        # Films with any credit, from the film ids alone: no second pass over the
-        # de-duplicated, person-resolved credits.
-        credit_films = links.select("movie_id").where(F.col("movie_id").isNotNull()).distinct()
-        without_credit = rated.join(credit_films, "movie_id", "left_anti").select(
-            "*", F.lit(None).cast("string").alias("dim_names_id"), F.lit(None).cast("bigint").alias("dim_category_id")
-        )
-        cols = ["avg_rating", "total_votes", "median_rating", F.col("movie_id").alias("dim_movie_id"),
-                "dim_genre_id", "dim_names_id", "dim_category_id"]
-        return with_credit.select(*cols).unionByName(without_credit.select(*cols))
+        # A film without credits stays, with neither person nor category.
+        return salted_join(credits, rated, ["movie_id"], "right", hot_in=links).select(
+            "avg_rating", "total_votes", "median_rating", F.col("movie_id").alias("dim_movie_id"),
+            "dim_genre_id", "dim_names_id", "dim_category_id")
 
     @cached_property
     def fact_ratings(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Large tables are shuffled as rarely and as narrowly as the result allows."""
 
 import re
+from collections import Counter
 from decimal import Decimal
 from types import SimpleNamespace
 
@@ -113,3 +114,29 @@ def test_references_of_a_table_are_checked_in_one_pass(spark):
     found = orphans(child, "t", [("a", numbers, "k"), ("b", texts, "k")])
     assert plan(found).split("== Initial Plan ==")[-1].count("Range (0, 6") == 1
     assert sorted(map(tuple, found.collect())) == [("t", "a", "2", 2), ("t", "b", "4", 1)]
+
+
+@pytest.mark.parametrize("per_bucket", [None, "2"])
+def test_fact_reads_credits_once_and_keeps_films_without_any(spark, per_bucket):
+    text = "movie_id string, names_id string"
+    staged = {
+        "movie": spark.createDataFrame([("m1",), ("m2",), ("m3",), ("m3",), (None,)], "id string"),
+        "people": spark.createDataFrame([("p1", "Ann"), ("p1", "Ann"), ("p2", "Bo"), (None, "Cy")], "id string, name string").selectExpr("*", "1 height", "null date_of_birth", "'' known_for_movies"),
+        "genre": spark.createDataFrame([("m1", "Drama"), ("m1", "Crime"), ("m2", None)], "movie_id string, genre string"),
+        "ratings": spark.createDataFrame([(m, Decimal("7.00"), 1, 1) for m in ("m1", "m2", "m3", "m4", None)], "movie_id string, avg_rating decimal(4,2), total_votes bigint, median_rating bigint"),
+        "director_mapping": spark.createDataFrame([("m1", "p1"), ("m1", "p1"), (None, "p1"), ("m4", "p2")], text),
+        "role_mapping": spark.createDataFrame([("m1", "p2", "actor"), ("m1", "gone", "actor"), ("m2", None, None)], f"{text}, category string"),
+    }
+    if per_bucket:
+        spark.conf.set(ROWS_PER_BUCKET_CONF, per_bucket)
+        spark.conf.set(SAMPLE_FRACTION_CONF, "1.0")
+    try:
+        fact = Warehouse(spark, staged=staged).fact_rows
+        credits = [("p1", 1), ("p1", 1), ("p2", 2), (None, 2)]
+        expected = [("m1", genre, *credit) for genre in (1, 2) for credit in credits] + [("m2", None, None, None)] + [("m3", None, None, None)] * 2
+        found = fact.select("dim_movie_id", "dim_genre_id", "dim_names_id", "dim_category_id").collect()
+        assert Counter(map(tuple, found)) == Counter(expected)
+        assert "LeftAnti" not in plan(fact)
+    finally:
+        for key in (ROWS_PER_BUCKET_CONF, SAMPLE_FRACTION_CONF):
+            spark.conf.unset(key)

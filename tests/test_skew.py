@@ -21,7 +21,7 @@ def force_salting(spark):
         spark.conf.unset(key)
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "right"])
 def test_salted_join_equals_plain_join(spark, force_salting, how):
     # One key holds about a third of the big side, with repeated rows and NULL keys.
     big = spark.range(0, 3000).select(
