@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dimflow import films
 from dimflow.operators.keys import assign_keys
 from dimflow.operators.merge import merge_update
+from dimflow.plans import jobs
 from dimflow.sources import typed_load
 from dimflow.sources.csv_files import load_delivery, write_delivery
 from dimflow.spec import GENRE, RATINGS, TableSpec, text
@@ -127,6 +128,12 @@ def test_build_twice_gives_identical_tables(spark, data_root):
     assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
 
 
+def test_written_rows_are_counted_without_reading_them(spark, tmp_path, monkeypatch):
+    tables = {"some": spark.range(1000).repartition(7).groupBy(F.col("id") % 10).count(), "none": spark.range(5).where("id > 9")}
+    monkeypatch.setattr(type(spark), "read", property(lambda _: pytest.fail("the table is read again")))
+    assert {name: jobs.write_counted(rows, f"{tmp_path}/{name}") for name, rows in tables.items()} == {"some": 10, "none": 0}
+
+
 def test_build_from_csv_deliveries_equals_build_from_parquet(spark, data_root, tmp_path):
     from dimflow.plans import jobs
     from dimflow.plans.warehouse import Warehouse

@@ -34,6 +34,15 @@ def test_salted_join_equals_plain_join(spark, force_salting, how):
     assert salted == plain
 
 
+def test_hot_keys_of_two_columns_take_one_sample(spark, force_salting):
+    read = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize(range(100), 1).map(lambda i: (read.add(1), ("a", f"b{i % 2}"))[1])
+    links = spark.createDataFrame(rows, "k string, v string")
+    assert [r["k"] for r in hot_keys(links, ["k"]).collect()] == ["a"]
+    assert sorted(r["v"] for r in hot_keys(links, ["v"]).collect()) == ["b0", "b1"]
+    assert read.value == 100
+
+
 @pytest.mark.parametrize("name", ["fact_ratings", "country_map", "report_top_people"])
 def test_build_with_salting_matches_duckdb(spark, data_root, force_salting, name):
     folder = f"{data_root}/odd"
